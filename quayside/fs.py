@@ -126,6 +126,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_head(spark: SparkSession, path: str, limit: int = 65536) -> bytes:
+    """The first ``limit`` bytes of a file (fewer when it is shorter)."""
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        return bytes(stream.readNBytes(limit))
+    finally:
+        stream.close()
+
+
 def new_token() -> str:
     """A unique, time-ordered name for one write attempt."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")

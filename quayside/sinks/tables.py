@@ -110,9 +110,10 @@ def replace_by_date(
     day_str = str(day)
     if column in rows.columns:
         mismatch = F.concat(F.lit(f"QUAYSIDE_BAD_VALUE: row outside batch {day_str}: "), F.col(column).cast("string"))
-        checked = F.when(F.col(column).isNull() | (F.col(column) != F.lit(day_str).cast("date")),
-                         F.raise_error(mismatch)).otherwise(F.col(column))
-        rows = rows.withColumn(column, checked)
+        outside = F.col(column).isNull() | (F.col(column) != F.lit(day_str).cast("date"))
+        # a predicate, not a column: the column is dropped before writing and
+        # a projection of it would be pruned, a filter never is
+        rows = rows.where(F.when(outside, F.raise_error(mismatch)).otherwise(F.lit(True)))
     else:
         rows = rows.withColumn(column, F.lit(day_str).cast("date"))
     rows = _conform(rows, schema)

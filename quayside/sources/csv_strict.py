@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
+from quayside import fs
 from quayside.functions.casts import BAD_VALUE, invalid_text, strict_cast
 from quayside.specs import BATCH_COLUMN, TableSpec
 
@@ -50,14 +51,40 @@ WRITE_OPTIONS = {
 }
 
 
+def line_separator(spark: SparkSession, path: str) -> str:
+    """The record separator of a delivered file, judged from its first line.
+
+    Setting it explicitly keeps line breaks inside quoted fields exactly as
+    delivered (with detection left to the parser, CR-LF inside quotes would be
+    rewritten as LF in a CR-LF file).
+    """
+    head = fs.read_head(spark, path)
+    cut = head.find(b"\n")
+    return "\r\n" if cut > 0 and head[cut - 1:cut] == b"\r" else "\n"
+
+
 def read_csv_text(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
                   base_path: str | None = None, mode: str = "FAILFAST") -> DataFrame:
-    """Read delivered files as text columns named by the spec (by position)."""
-    reader = spark.read.schema(spec.text_schema()).options(**READ_OPTIONS)
-    reader = reader.option("multiLine", str(spec.multiline).lower()).option("mode", mode)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    return reader.csv(paths if isinstance(paths, list) else [paths])
+    """Read delivered files as text columns named by the spec (by position).
+
+    Files are grouped by their record separator and each group is read with
+    it; the groups are combined with a union.
+    """
+    paths = paths if isinstance(paths, list) else [paths]
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        groups.setdefault(line_separator(spark, p), []).append(p)
+    frames = []
+    for sep, group in sorted(groups.items()) or [("\n", paths)]:
+        reader = spark.read.schema(spec.text_schema()).options(**READ_OPTIONS)
+        reader = reader.option("multiLine", str(spec.multiline).lower()).option("mode", mode).option("lineSep", sep)
+        if base_path:
+            reader = reader.option("basePath", base_path)
+        frames.append(reader.csv(group))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def _all_parsed(spec: TableSpec) -> Column:

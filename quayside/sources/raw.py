@@ -102,7 +102,8 @@ def write_delivery(spark: SparkSession, rows: DataFrame, folder: str, file_name:
     try:
         counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(pending)
-        parts = sorted(f for f in fs.list_dir(spark, pending) if f.name.startswith("part-") and f.name.endswith(".csv"))
+        parts = sorted((f for f in fs.list_dir(spark, pending) if f.name.startswith("part-") and f.name.endswith(".csv")),
+                       key=lambda f: f.name)
         stem = file_name[:-4] if file_name.endswith(".csv") else file_name
         names = [file_name] if len(parts) == 1 else [f"{stem}-part-{i:05d}.csv" for i in range(len(parts))]
         for part, name in zip(parts, names):

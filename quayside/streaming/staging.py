@@ -35,7 +35,8 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 
 def stage_stream(spark: SparkSession, raw_root: str, stg_root: str, spec: TableSpec, checkpoint: str,
-                 available_now: bool = True, outcomes: list[StageOutcome] | None = None) -> DataFrame:
+                 available_now: bool = True, outcomes: list[StageOutcome] | None = None,
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Run the staging stream for one entity; returns the staging table.
 
     With ``available_now`` it stages every file present and stops (a restart
@@ -43,7 +44,7 @@ def stage_stream(spark: SparkSession, raw_root: str, stg_root: str, spec: TableS
     """
     fs.mkdirs(spark, entity_root(raw_root, spec))
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.csv")
-             .option("maxFilesPerTrigger", 1).load(fs.join(entity_root(raw_root, spec), "ingest_date=*")))
+             .option("maxFilesPerTrigger", max_files_per_trigger).load(fs.join(entity_root(raw_root, spec), "ingest_date=*")))
     arrived = files.select(
         F.regexp_extract("path", _DATE_IN_PATH, 1).alias("day"),
         F.regexp_extract("path", _DATE_IN_PATH, 2).alias("file"))
@@ -53,7 +54,7 @@ def stage_stream(spark: SparkSession, raw_root: str, stg_root: str, spec: TableS
         days = sorted({r["day"] for r in names if r["day"] and is_delivery_file(spec, r["file"])})
         for day in days:
             outcome = stage_batch(spark, raw_root, stg_root, spec, date.fromisoformat(day))
-            if outcomes is not None:
+            if outcomes is not None and outcome not in outcomes:
                 outcomes.append(outcome)
 
     writer = arrived.writeStream.option("checkpointLocation", checkpoint).foreachBatch(stage_arrivals)

@@ -165,9 +165,15 @@ def batch_quality(df: DataFrame, spec: TableSpec, table_name: str,
 
 
 def multiset_differences(before: DataFrame, after: DataFrame, batch: str = BATCH_COLUMN) -> DataFrame:
-    """Per batch, rows present a different number of times on the two sides.
+    """Per batch, how many rows occur a different number of times on the two sides.
 
-    Rows compare null-safely (nulls equal nulls) and repeats count.
+    Rows compare null-safely (nulls equal nulls) and repeats count.  Both
+    sides are tagged +1 / -1 and summed per distinct row in one aggregation,
+    so the comparison costs a single shuffle and never replicates rows.
     """
-    diff = before.exceptAll(after).unionByName(after.exceptAll(before))
-    return diff.groupBy(batch).agg(F.count(F.lit(1)).cast("long").alias("differing_rows"))
+    cols = before.columns
+    signed = (before.select(*cols, F.lit(1).alias("_side"))
+              .unionByName(after.select(*cols, F.lit(-1).alias("_side"))))
+    per_row = signed.groupBy(*cols).agg(F.sum("_side").alias("_delta"))
+    return (per_row.where(F.col("_delta") != 0).groupBy(batch)
+            .agg(F.sum(F.abs("_delta")).cast("long").alias("differing_rows")))

@@ -21,6 +21,7 @@ from quayside.functions.timing import LoadClock, load_clock
 from quayside.operators.batches import audit_projection, filter_as_of, filter_batch, latest_snapshot, max_batch_date
 from quayside.operators.keys import surrogate_key
 from quayside.operators.quality import check_key
+from quayside.plans.parallel import DEFAULT_WORKERS, run_all
 from quayside.session import default_parallelism
 from quayside.sinks.tables import read_table, truncate_reload
 from quayside.specs import (
@@ -84,10 +85,15 @@ def build_dimension(rows: DataFrame, table: CoreTable, clock: LoadClock | None =
 
 def rebuild_dimension(spark: SparkSession, rows: DataFrame, table: CoreTable, core_root: str,
                       clock: LoadClock | None = None, cutoff: date | str | None = None) -> DataFrame:
-    """Rebuild a dimension and replace its table whole; returns the written table."""
-    built = build_dimension(rows, table, clock, cutoff)
+    """Rebuild a dimension and replace its table whole; returns the written table.
+
+    The key is checked on the new content after it is written aside (reading
+    only the key column back) and before it is swapped in, so a bad batch
+    leaves the previous table whole without an extra scan of the source.
+    """
+    built = build_dimension(rows, table, clock, cutoff, check=False)
     path = fs.join(core_root, table.name)
-    truncate_reload(spark, built, path, schema=dimension_schema(table))
+    truncate_reload(spark, built, path, schema=dimension_schema(table), keys=table.key)
     return read_table(spark, path, dimension_schema(table))
 
 
@@ -164,9 +170,9 @@ def build_fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
 def rebuild_fact_orders(spark: SparkSession, orders: DataFrame, items: DataFrame, payments: DataFrame,
                         core_root: str, cutoff: date | str | None = None) -> DataFrame:
     """Rebuild ``fact_orders`` and replace its table whole; returns the written table."""
-    built = build_fact_orders(orders, items, payments, cutoff)
+    built = build_fact_orders(orders, items, payments, cutoff, check=False)
     path = fs.join(core_root, "fact_orders")
-    truncate_reload(spark, built, path, schema=FACT_SCHEMA)
+    truncate_reload(spark, built, path, schema=FACT_SCHEMA, keys=("order_id",))
     return read_table(spark, path, FACT_SCHEMA)
 
 
@@ -179,7 +185,8 @@ class CoreResult:
 
 
 def rebuild_core(spark: SparkSession, staged: dict[str, DataFrame], core_root: str,
-                 clock: LoadClock | None = None, cutoff: date | str | None = None) -> CoreResult:
+                 clock: LoadClock | None = None, cutoff: date | str | None = None,
+                 workers: int = DEFAULT_WORKERS) -> CoreResult:
     """Rebuild the four dimensions and the order fact from staged tables.
 
     ``staged`` maps staging names (orders, order_items, order_payments,
@@ -187,23 +194,26 @@ def rebuild_core(spark: SparkSession, staged: dict[str, DataFrame], core_root: s
     its previous content; the others are still rebuilt.
     """
     clock = clock or load_clock()
-    rows: dict[str, int] = {}
-    errors: dict[str, str] = {}
     dims = ((DIM_PRODUCT, "products"), (DIM_SELLER, "sellers"), (DIM_CUSTOMERS, "customers"),
             (DIM_PRODUCTS, "products"))
-    for table, source in dims:
-        try:
-            built = build_dimension(staged[source], table, clock, cutoff)
-            rows[table.name] = truncate_reload(spark, built, fs.join(core_root, table.name),
-                                               schema=dimension_schema(table)).rows
-        except Exception as error:
-            errors[table.name] = str(error).splitlines()[0] if str(error) else type(error).__name__
-    try:
-        built = build_fact_orders(staged["orders"], staged["order_items"], staged["order_payments"], cutoff)
-        rows["fact_orders"] = truncate_reload(spark, built, fs.join(core_root, "fact_orders"),
-                                              schema=FACT_SCHEMA).rows
-    except Exception as error:
-        errors["fact_orders"] = str(error).splitlines()[0] if str(error) else type(error).__name__
+
+    def dimension_task(table: CoreTable, source: str):
+        built = build_dimension(staged[source], table, clock, cutoff, check=False)
+        return truncate_reload(spark, built, fs.join(core_root, table.name), schema=dimension_schema(table),
+                               keys=table.key).rows
+
+    def fact_task():
+        built = build_fact_orders(staged["orders"], staged["order_items"], staged["order_payments"], cutoff,
+                                  check=False)
+        return truncate_reload(spark, built, fs.join(core_root, "fact_orders"), schema=FACT_SCHEMA,
+                               keys=("order_id",)).rows
+
+    tasks = {table.name: (lambda t=table, s=source: dimension_task(t, s)) for table, source in dims}
+    tasks["fact_orders"] = fact_task
+    results = run_all(tasks, workers)
+    rows = {n: r for n, r in results.items() if not isinstance(r, BaseException)}
+    errors = {n: (str(r).splitlines()[0] if str(r) else type(r).__name__)
+              for n, r in results.items() if isinstance(r, BaseException)}
     return CoreResult(rows, errors)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from quayside import fs
 from quayside.functions.timing import LoadClock, load_clock
 from quayside.plans import marts
+from quayside.plans.parallel import run_all
 from quayside.plans.core import FACT_SCHEMA, CoreResult, dimension_schema, rebuild_core
 from quayside.plans.staging import StageOutcome, read_staged, stage_all
 from quayside.sinks.tables import read_table, truncate_reload
@@ -80,27 +81,34 @@ def run_day(spark: SparkSession, source_dir: str, warehouse: str, day: date | st
     landed = land_batch_outcomes(spark, source_dir, roots["raw"], when)
     outcomes = stage_all(spark, roots["raw"], roots["stg"], STAGED, [when], resume=True, parallel=parallel)
     staged = staged_frames(spark, roots["stg"])
-    core = rebuild_core(spark, staged, roots["core"], clock)
-    for name, frame in build_marts(spark, staged, roots["core"]).items():
-        truncate_reload(spark, frame, fs.join(roots["mart"], name))
+    core = rebuild_core(spark, staged, roots["core"], clock, workers=parallel)
+    marts_written = run_all({name: (lambda n=name, f=frame: truncate_reload(spark, f, fs.join(roots["mart"], n)))
+                             for name, frame in build_marts(spark, staged, roots["core"]).items()}, parallel)
+    failed = {n: e for n, e in marts_written.items() if isinstance(e, BaseException)}
+    if failed:
+        core.errors.update({f"mart.{n}": str(e).splitlines()[0] for n, e in failed.items()})
     return DayResult(when, landed, outcomes, core)
 
 
-def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rows of every staging, CORE and mart table of the warehouse."""
+def table_counts(spark: SparkSession, warehouse: str, workers: int = 4) -> DataFrame:
+    """Rows of every staging, CORE and mart table of the warehouse (counted concurrently)."""
     roots = layer_roots(warehouse)
-    rows = []
+    tasks = {}
     for spec in STAGED:
-        rows.append(("stg", spec.name, read_staged(spark, roots["stg"], spec).count()))
+        tasks[("stg", spec.name)] = (lambda s=spec: read_staged(spark, roots["stg"], s).count())
     for name, schema in CORE_SCHEMAS.items():
         path = fs.join(roots["core"], name)
         if fs.exists(spark, path):
-            rows.append(("core", name, read_table(spark, path, schema).count()))
+            tasks[("core", name)] = (lambda p=path, sc=schema: read_table(spark, p, sc).count())
     for name in ("orders_trend", "top_products", "avg_basket", "revenue_by_category"):
         path = fs.join(roots["mart"], name)
         if fs.exists(spark, path):
-            rows.append(("mart", name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, TABLES_SCHEMA)
+            tasks[("mart", name)] = (lambda p=path: spark.read.parquet(p).count())
+    counted = run_all(tasks, workers)
+    for result in counted.values():
+        if isinstance(result, BaseException):
+            raise result
+    return spark.createDataFrame([(layer, name, n) for (layer, name), n in counted.items()], TABLES_SCHEMA)
 
 
 def daily_warehouse_run(spark: SparkSession, sources: dict[date, str], warehouse: str,

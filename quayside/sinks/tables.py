@@ -166,7 +166,9 @@ def truncate_reload(
         if keys and n:
             nulls, dups = key_violations(spark.read.parquet(pending), list(keys))
             if nulls or dups:
-                raise KeyViolation(list(keys), nulls, dups)
+                violation = KeyViolation(list(keys), nulls, dups)
+                violation.rows = n
+                raise violation
         swap_in(spark, pending, table_path, retired)
     except Exception:
         fs.delete_own(spark, pending)

@@ -91,7 +91,8 @@ def orphan_counts(child: DataFrame, child_column: str, parent: DataFrame, parent
     if not null_is_orphan:
         kids = kids.where(F.col("_v").isNotNull())
     per_value = kids.groupBy("_d", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    parents = (parent.select(F.col(parent_column).alias("_v"), F.col(batch).alias("_d"))
+    # same column order as the child side, so both sides share one hash partitioning
+    parents = (parent.select(F.col(batch).alias("_d"), F.col(parent_column).alias("_v"))
                .where(F.col("_v").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
     joined = per_value.join(parents, ["_d", "_v"], "left")
     return joined.groupBy("_d").agg(
@@ -139,7 +140,7 @@ def batch_quality(df: DataFrame, spec: TableSpec, table_name: str,
             F.sum(F.when(nulls, F.col("n"))).alias("null_n"),
             F.sum(F.when(~nulls & (F.col("n") > 1), F.col("n"))).alias("dup_n"),
         )
-        parents = (orders.select("order_id", batch).where(F.col("order_id").isNotNull())
+        parents = (orders.select(batch, "order_id").where(F.col("order_id").isNotNull())
                    .distinct().withColumn("_hit", F.lit(True)))
         joined = per_order.join(parents, [batch, "order_id"], "left")
         stats = joined.groupBy(batch).agg(

@@ -451,13 +451,12 @@ def review_score_by_category(reviews: DataFrame, items: DataFrame, products: Dat
     """Mean review score per product category of the reviewed order's items.
 
     A review counts once for each distinct category among its order's items.
-    Items are reduced to distinct (order, category) pairs before they meet
-    the reviews.
+    Items are reduced to distinct (order, category) pairs, and reviews to one
+    row per order, before the two meet.
     """
     reviews_d, _ = latest_snapshot(reviews)
     items_d, _ = latest_snapshot(items)
-    per_product = items_d.select("order_id", "product_id").distinct()
-    categories = per_product.join(product_categories(products), "product_id", "left")
+    categories = items_d.select("order_id", "product_id").join(product_categories(products), "product_id", "left")
     pairs = categories.select(
         "order_id", F.coalesce(F.col("product_category_name"), F.lit("unknown")).alias("category")).distinct()
     scored = reviews_d.where(F.col("review_score").isNotNull())

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from quayside import fs
 from quayside.operators.quality import KeyViolation, multiset_differences
+from quayside.session import checkpoint_root
 from quayside.sinks.tables import partition_dir, read_table, replace_by_date
 from quayside.sources.csv_strict import read_csv_strict, read_csv_text
 from quayside.sources.raw import Delivery, MissingDelivery, delivered_dates, find_delivery
@@ -185,7 +186,7 @@ def stage_entity(spark: SparkSession, raw_root: str, stg_root: str, spec: TableS
 
 
 def stage_all(spark: SparkSession, raw_root: str, stg_root: str, specs: tuple[TableSpec, ...] = STAGED,
-              dates: list[date] | None = None, resume: bool = True, parallel: int = 4) -> list[StageOutcome]:
+              dates: list[date] | None = None, resume: bool = True, parallel: int = 8) -> list[StageOutcome]:
     """Stage several entities; entities run concurrently, dates of one entity in order."""
     ensure_tables(spark, stg_root, specs)
     workers = max(1, min(parallel, len(specs)))
@@ -204,7 +205,7 @@ def outcomes_frame(spark: SparkSession, outcomes: list[StageOutcome]) -> DataFra
 
 
 def stage_all_batches(spark: SparkSession, raw_root: str, stg_root: str,
-                      specs: tuple[TableSpec, ...] = STAGED, resume: bool = True, parallel: int = 4) -> DataFrame:
+                      specs: tuple[TableSpec, ...] = STAGED, resume: bool = True, parallel: int = 8) -> DataFrame:
     """Stage all entities for every delivered date and report each file's outcome."""
     return outcomes_frame(spark, stage_all(spark, raw_root, stg_root, specs, None, resume, parallel))
 
@@ -228,6 +229,7 @@ def check_idempotent(spark: SparkSession, raw_root: str, stg_root: str, spec: Ta
     if not accepted:
         return spark.createDataFrame([], result_schema)
     in_dates = F.col(BATCH_COLUMN).isin([F.lit(str(d)).cast("date") for d in accepted])
+    checkpoint_root(spark)
     before = read_staged(spark, stg_root, spec).where(in_dates).checkpoint(eager=True)
     stage_entity(spark, raw_root, stg_root, spec, accepted, resume=False)
     after = read_staged(spark, stg_root, spec).where(in_dates)

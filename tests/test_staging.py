@@ -119,3 +119,16 @@ def test_idempotence_check_reports_every_accepted_date(spark, scratch):
     _deliver(spark, raw, CUSTOMERS, _customers("c", "c"), date(2025, 12, 2))
     rows = staging.check_idempotent(spark, raw, stg, CUSTOMERS).collect()
     assert [tuple(r) for r in rows] == [(date(2025, 12, 1), 2, 2, True)]
+
+
+def test_staging_tables_can_be_registered_in_a_catalog(spark, scratch):
+    raw, stg = f"{scratch}/raw", f"{scratch}/stg"
+    staging.ensure_tables(spark, stg, (CUSTOMERS,), database="stg_catalog_test")
+    staging.ensure_tables(spark, stg, (CUSTOMERS,), database="stg_catalog_test")
+    _deliver(spark, raw, CUSTOMERS, _customers("a", "b"), date(2025, 12, 1))
+    staging.stage_entity(spark, raw, stg, CUSTOMERS)
+    staging.refresh_catalog(spark, "stg_catalog_test", CUSTOMERS)
+    got = spark.sql("SELECT ingest_date, count(*) AS n FROM stg_catalog_test.customers GROUP BY ingest_date").collect()
+    assert [tuple(r) for r in got] == [(date(2025, 12, 1), 2)]
+    columns = [c.name for c in spark.catalog.listColumns("stg_catalog_test.customers")]
+    assert columns == CUSTOMERS.column_names + ["ingest_date"]

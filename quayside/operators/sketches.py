@@ -63,12 +63,15 @@ def _summaries(k: int):
     return summarize
 
 
-def heavy_hitters(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
-    """Misra-Gries candidates of ``column`` with lower-bound counts, plus the exact total.
+def heavy_hitters(df: DataFrame, column: str, k: int = 1000, top: int = 100) -> DataFrame:
+    """The ``top`` values of ``column`` by Misra-Gries count, with lower-bound counts and the exact total.
 
     Returns (value, count_lower, total): ``count_lower`` is at most
     ``total / (k + 1)`` below the true count of the value.  Null values are
-    not counted.
+    not counted.  The data is read once: partition summaries carry their row
+    counts as a row of their own (value null), the summaries are merged in
+    one aggregation, and a distributed top-k keeps the total row and the
+    ``top`` largest counters, so only ``top + 1`` rows meet in the last step.
     """
     values = df.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull())
     schema = T.StructType([
@@ -77,12 +80,10 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
         T.StructField("rows", T.LongType()),
     ])
     parts = values.mapInPandas(_summaries(k), schema)
+    # Summed partition counters undershoot each true count by at most the sum
+    # of the partition bounds, n / (k + 1), so no global re-reduction is needed.
     merged = parts.groupBy("value").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    everything = Window.partitionBy()
-    with_total = merged.withColumn("total", F.sum("rows").over(everything)).where(F.col("value").isNotNull())
-    # final reduction of the merged counters to k (mergeable-summary rule)
-    ranked = with_total.withColumn("_rank", F.row_number().over(Window.orderBy(F.desc("count"), "value")))
-    cut = F.max(F.when(F.col("_rank") == k + 1, F.col("count"))).over(everything)
-    reduced = ranked.withColumn("count_lower", F.col("count") - F.coalesce(cut, F.lit(0)))
-    return reduced.where(F.col("count_lower") > 0).select(
-        "value", F.col("count_lower").cast("long"), F.col("total").cast("long"))
+    kept = merged.orderBy(F.col("value").isNotNull(), F.desc("count"), F.asc("value")).limit(top + 1)
+    total = F.max(F.when(F.col("value").isNull(), F.col("rows"))).over(Window.partitionBy())
+    return (kept.withColumn("total", total).where(F.col("value").isNotNull())
+            .select("value", F.col("count").cast("long").alias("count_lower"), F.col("total").cast("long")))

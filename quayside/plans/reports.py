@@ -601,8 +601,9 @@ def approx_top_sellers(items: DataFrame, threshold: float = 0.05, k: int = 1000)
     while ``k >= 1000``.  Shares are within ``1/(k+1)`` of the truth.
     """
     snap, _ = latest_snapshot(items)
-    hitters = heavy_hitters(snap, "seller_id", k)
-    share = F.col("count_lower") / F.col("total")
+    # at most 1/cut sellers can each hold a share of cut or more
     cut = threshold - 0.005
+    hitters = heavy_hitters(snap, "seller_id", k, top=int(1 / cut) + 1)
+    share = F.col("count_lower") / F.col("total")
     return hitters.where(share >= F.lit(cut)).select(
         F.col("value").alias("seller_id"), share.cast("double").alias("item_share"))

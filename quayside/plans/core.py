@@ -87,13 +87,14 @@ def rebuild_dimension(spark: SparkSession, rows: DataFrame, table: CoreTable, co
                       clock: LoadClock | None = None, cutoff: date | str | None = None) -> DataFrame:
     """Rebuild a dimension and replace its table whole; returns the written table.
 
-    The key is checked on the new content after it is written aside (reading
-    only the key column back) and before it is swapped in, so a bad batch
-    leaves the previous table whole without an extra scan of the source.
+    The key is checked before numbering (an aggregation of the key column
+    alone, reduced map-side), so an invalid batch whose key repeats on many
+    rows fails early instead of crowding one numbering bucket; the previous
+    table stays whole.
     """
-    built = build_dimension(rows, table, clock, cutoff, check=False)
+    built = build_dimension(rows, table, clock, cutoff)
     path = fs.join(core_root, table.name)
-    truncate_reload(spark, built, path, schema=dimension_schema(table), keys=table.key)
+    truncate_reload(spark, built, path, schema=dimension_schema(table))
     return read_table(spark, path, dimension_schema(table))
 
 
@@ -198,9 +199,8 @@ def rebuild_core(spark: SparkSession, staged: dict[str, DataFrame], core_root: s
             (DIM_PRODUCTS, "products"))
 
     def dimension_task(table: CoreTable, source: str):
-        built = build_dimension(staged[source], table, clock, cutoff, check=False)
-        return truncate_reload(spark, built, fs.join(core_root, table.name), schema=dimension_schema(table),
-                               keys=table.key).rows
+        built = build_dimension(staged[source], table, clock, cutoff)
+        return truncate_reload(spark, built, fs.join(core_root, table.name), schema=dimension_schema(table)).rows
 
     def fact_task():
         built = build_fact_orders(staged["orders"], staged["order_items"], staged["order_payments"], cutoff,

@@ -153,11 +153,15 @@ def customer_lookup(customers: DataFrame, column: str) -> DataFrame:
 def delivery_vs_estimate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state: delivered orders, late ones and mean delivery days."""
     rows = _delivered_with_purchase(orders)
-    states = customer_lookup(customers, "customer_state")
-    joined = rows.join(states, "customer_id", "left")
     sec = seconds_between("order_purchase_ts", "order_delivered_customer_date")
+    # reduce orders to one row per customer first: a customer with a large
+    # share of the orders is combined map-side and the join sees one row each
+    per_customer = rows.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_late()).alias("late"), F.sum(sec).alias("s"))
+    states = customer_lookup(customers, "customer_state")
+    joined = per_customer.join(states, "customer_id", "left")
     per_state = joined.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("delivered_cnt"), F.count_if(_late()).alias("late_cnt"), F.sum(sec).alias("s"))
+        F.sum("n").alias("delivered_cnt"), F.sum("late").alias("late_cnt"), F.sum("s").alias("s"))
     return per_state.select(
         "customer_state", F.col("delivered_cnt").cast("long"), F.col("late_cnt").cast("long"),
         rounded_ratio(F.col("s"), F.col("delivered_cnt") * 86400, 2).cast("double").alias("avg_delivery_days"))

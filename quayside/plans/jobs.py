@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside import fs
 from quayside.operators import batches, quality
-from quayside.plans import core, marts, reports
+from quayside.plans import changes, core, marts, places, reports
 from quayside.session import warehouse_root
 from quayside.sinks.catalog import describe_columns as describe
 from quayside.sources.delivered import read_delivered
@@ -188,6 +188,22 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return snap.limit(n)
 
 
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Status moves of orders between the two newest orders deliveries."""
+    return changes.order_status_transitions(_t(spark, folder, "shop_orders"))
+
+
+def seller_customer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, lines and revenue per seller state and customer state."""
+    return places.seller_customer_state_flows(_t(spark, folder, "order_items"), _t(spark, folder, "shop_orders"),
+                                              _t(spark, folder, "customers"), _t(spark, folder, "sellers"))
+
+
+def customer_city_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """City names spelled in several ways within a state."""
+    return places.customer_city_variants(_t(spark, folder, "customers"))
+
+
 # ---------------------------------------------------------------- batches and quality
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import core, jobs, marts, reports
+from quayside.plans import changes, core, jobs, marts, places, reports
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -41,6 +41,9 @@ CASES = [
     (jobs.batch_quality_report, jobs.BATCH_QUALITY_REPORT_SQL),
     (jobs.max_ingest_date, jobs.MAX_INGEST_DATE_SQL),
     (jobs.list_batches, jobs.LIST_BATCHES_SQL),
+    (jobs.order_status_transitions, changes.ORDER_STATUS_TRANSITIONS_SQL),
+    (jobs.seller_customer_state_flows, places.SELLER_CUSTOMER_STATE_FLOWS_SQL),
+    (jobs.customer_city_variants, places.CUSTOMER_CITY_VARIANTS_SQL),
 ]
 
 

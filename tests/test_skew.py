@@ -15,9 +15,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from quayside.plans import core, jobs, marts, reports
+from quayside.plans import core, jobs, marts, places, reports
 from quayside.specs import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, CUSTOMERS, PRODUCTS, \
-    CATEGORY_TRANSLATION
+    CATEGORY_TRANSLATION, SELLERS
 from tests.helpers import assert_same_rows
 
 DAY = date(2025, 12, 3)
@@ -62,12 +62,14 @@ def skewed_dir(spark, tmp_path_factory):
     products = [(f"p{i}", None if i % 37 == 0 else f"cat{i % 12}", 1, 1, 1, 1, 1, 1, 1, DAY) for i in range(300)]
     products.append(("p-hot", "cat0", 1, 1, 1, 1, 1, 1, 1, DAY))
     translation = [(f"cat{i}", f"category {i}", DAY) for i in range(10)]
+    sellers = [(f"s{i}", f"{i:05d}", "city", rnd.choice(["SP", "PR"]), DAY) for i in range(55)]
+    sellers.append(("s-hot", "01037", "city", "SP", DAY))
     reviews = [(f"r{i}", _hot(rnd, "o7", lambda: f"o{rnd.randrange(N_ORDERS)}"), rnd.choice([1, 2, 3, 4, 5, None]),
                 None, "text", base, base + timedelta(hours=rnd.randrange(-2, 72)), DAY) for i in range(1200)]
     tables = {"shop_orders": (orders, ORDERS), "order_items": (items, ORDER_ITEMS),
               "order_payments": (payments, ORDER_PAYMENTS), "customers": (customers, CUSTOMERS),
               "products": (products, PRODUCTS), "category_translation": (translation, CATEGORY_TRANSLATION),
-              "order_reviews": (reviews, ORDER_REVIEWS)}
+              "order_reviews": (reviews, ORDER_REVIEWS), "sellers": (sellers, SELLERS)}
     for name, (rows, spec) in tables.items():
         spark.createDataFrame(rows, spec.schema()).repartition(6).write.parquet(f"{folder}/{name}.parquet")
     return folder
@@ -103,6 +105,7 @@ CASES = [
     (jobs.top_products, marts.TOP_PRODUCTS_SQL),
     (jobs.orphan_items, jobs.ORPHAN_ITEMS_SQL),
     (jobs.reconcile_fact_orders, reports.RECONCILE_FACT_ORDERS_SQL),
+    (jobs.seller_customer_state_flows, places.SELLER_CUSTOMER_STATE_FLOWS_SQL),
 ]
 
 
@@ -110,7 +113,7 @@ CASES = [
 def test_skewed_keys_give_exact_results(spark, skewed_dir, shuffle_joins, job, sql):
     con = duckdb.connect()
     for name in ("shop_orders", "order_items", "order_payments", "customers", "products", "category_translation",
-                 "order_reviews"):
+                 "order_reviews", "sellers"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{skewed_dir}/{name}.parquet/*.parquet')")
     assert_same_rows(job(spark, skewed_dir).collect(), con.execute(sql).fetchall())
 

@@ -105,3 +105,20 @@ def audit_projection(rows: DataFrame, clock: LoadClock, batch: str = BATCH_COLUM
     """Rename the batch date to ``src_ingest_date`` and add the run's ``load_dttm``."""
     cols = [c for c in rows.columns if c != batch]
     return rows.select(*cols, F.col(batch).alias("src_ingest_date"), clock.load_time_col().alias("load_dttm"))
+
+
+def sorted_report(rows: DataFrame, keys: list[str | tuple[str, bool]]) -> DataFrame:
+    """A full sort of a (small) report: nulls last ascending, first descending.
+
+    ``keys`` are column names (ascending) or (name, descending) pairs.
+    """
+    order = []
+    for key in keys:
+        name, desc = (key, False) if isinstance(key, str) else key
+        order.append(F.col(name).desc_nulls_first() if desc else F.col(name).asc_nulls_last())
+    return rows.orderBy(*order)
+
+
+def preview_rows(rows: DataFrame, n: int = 5) -> DataFrame:
+    """Any ``n`` rows for a quick look; which rows is left to the engine."""
+    return rows.limit(n)

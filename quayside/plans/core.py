@@ -63,14 +63,18 @@ def dimension_schema(table: CoreTable) -> T.StructType:
 
 def build_dimension(rows: DataFrame, table: CoreTable, clock: LoadClock | None = None,
                     cutoff: date | str | None = None, buckets: int | None = None,
-                    check: bool = True) -> DataFrame:
+                    check: bool = True, day: date | None = None) -> DataFrame:
     """One dimension row per row of the newest visible batch of ``rows``.
 
     The key must be non-null and unique in that batch (checked before anything
     is written).  Dimensions with a surrogate key get dense keys 1..N and the
-    audit columns ``src_ingest_date`` and ``load_dttm``.
+    audit columns ``src_ingest_date`` and ``load_dttm``.  ``day`` names the
+    batch when the caller already knows it (e.g. from a folder listing).
     """
-    snapshot, newest = latest_snapshot(filter_as_of(rows, cutoff))
+    if day is not None:
+        snapshot, newest = filter_batch(rows, day), day
+    else:
+        snapshot, newest = latest_snapshot(filter_as_of(rows, cutoff))
     spark = rows.sparkSession
     if newest is None:
         return spark.createDataFrame([], dimension_schema(table))
@@ -129,7 +133,7 @@ def fact_batch_date(orders: DataFrame, cutoff: date | str | None = None) -> date
 
 def build_fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
                       cutoff: date | str | None = None, require_children: bool = True,
-                      check: bool = True) -> DataFrame:
+                      check: bool = True, day: date | None = None) -> DataFrame:
     """One row per order of the newest orders batch with item and payment roll-ups.
 
     Items and payments are read from the same date as the orders.  Children
@@ -138,7 +142,7 @@ def build_fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
     fields).  Orphan children are ignored.  Sums beyond decimal(12,2) fail.
     """
     spark = orders.sparkSession
-    day = fact_batch_date(orders, cutoff)
+    day = day or fact_batch_date(orders, cutoff)
     if day is None:
         return spark.createDataFrame([], FACT_SCHEMA)
     orders_d = filter_batch(orders, day)
@@ -187,24 +191,34 @@ class CoreResult:
 
 def rebuild_core(spark: SparkSession, staged: dict[str, DataFrame], core_root: str,
                  clock: LoadClock | None = None, cutoff: date | str | None = None,
-                 workers: int = DEFAULT_WORKERS) -> CoreResult:
+                 workers: int = DEFAULT_WORKERS, days: dict[str, date | None] | None = None) -> CoreResult:
     """Rebuild the four dimensions and the order fact from staged tables.
 
     ``staged`` maps staging names (orders, order_items, order_payments,
-    customers, products, sellers) to frames.  A table whose rebuild fails keeps
-    its previous content; the others are still rebuilt.
+    customers, products, sellers) to frames.  ``days`` may name the batch of
+    each source (None: no visible batch); otherwise it is found with an
+    aggregate.  A table whose rebuild fails keeps its previous content; the
+    others are still rebuilt.
     """
     clock = clock or load_clock()
     dims = ((DIM_PRODUCT, "products"), (DIM_SELLER, "sellers"), (DIM_CUSTOMERS, "customers"),
             (DIM_PRODUCTS, "products"))
 
+    days = days or {}
+
     def dimension_task(table: CoreTable, source: str):
-        built = build_dimension(staged[source], table, clock, cutoff)
+        if source in days and days[source] is None:
+            built = spark.createDataFrame([], dimension_schema(table))
+        else:
+            built = build_dimension(staged[source], table, clock, cutoff, day=days.get(source))
         return truncate_reload(spark, built, fs.join(core_root, table.name), schema=dimension_schema(table)).rows
 
     def fact_task():
-        built = build_fact_orders(staged["orders"], staged["order_items"], staged["order_payments"], cutoff,
-                                  check=False)
+        if "orders" in days and days["orders"] is None:
+            built = spark.createDataFrame([], FACT_SCHEMA)
+        else:
+            built = build_fact_orders(staged["orders"], staged["order_items"], staged["order_payments"], cutoff,
+                                      check=False, day=days.get("orders"))
         return truncate_reload(spark, built, fs.join(core_root, "fact_orders"), schema=FACT_SCHEMA,
                                keys=("order_id",)).rows
 
@@ -218,7 +232,7 @@ def rebuild_core(spark: SparkSession, staged: dict[str, DataFrame], core_root: s
 
 
 def rebuild_as_of(spark: SparkSession, staged: dict[str, DataFrame], as_of_root: str, cutoff: date | str,
-                  clock: LoadClock | None = None) -> DataFrame:
+                  clock: LoadClock | None = None, days: dict[str, date | None] | None = None) -> DataFrame:
     """Rebuild CORE as it stood after ``cutoff`` into ``as_of_root``; returns the as-of fact.
 
     Staged dates after the cutoff are invisible, so the result equals the
@@ -226,7 +240,7 @@ def rebuild_as_of(spark: SparkSession, staged: dict[str, DataFrame], as_of_root:
     The tables are written apart from the current CORE.  A cutoff before the
     first batch gives empty tables with full schemas.
     """
-    result = rebuild_core(spark, staged, as_of_root, clock, cutoff)
+    result = rebuild_core(spark, staged, as_of_root, clock, cutoff, days=days)
     if "fact_orders" in result.errors:
         raise RuntimeError(f"as-of fact could not be rebuilt: {result.errors['fact_orders']}")
     return read_table(spark, fs.join(as_of_root, "fact_orders"), FACT_SCHEMA)

@@ -21,7 +21,7 @@ from quayside.functions.timing import LoadClock, load_clock
 from quayside.plans import marts
 from quayside.plans.parallel import run_all
 from quayside.plans.core import FACT_SCHEMA, CoreResult, dimension_schema, rebuild_core
-from quayside.plans.staging import StageOutcome, read_staged, stage_all
+from quayside.plans.staging import StageOutcome, read_staged, stage_all, staged_dates
 from quayside.sinks.tables import read_table, truncate_reload
 from quayside.sources.landing import land_batch_outcomes
 from quayside.specs import DIM_CUSTOMERS, DIM_PRODUCT, DIM_PRODUCTS, DIM_SELLER, STAGED
@@ -61,6 +61,15 @@ def staged_frames(spark: SparkSession, stg_root: str) -> dict[str, DataFrame]:
     return {s.name: read_staged(spark, stg_root, s) for s in STAGED}
 
 
+def newest_staged_dates(spark: SparkSession, stg_root: str, cutoff: date | None = None) -> dict[str, date | None]:
+    """Newest staged date of each entity not after ``cutoff``, from folder listings only."""
+    out: dict[str, date | None] = {}
+    for spec in STAGED:
+        visible = [d for d in staged_dates(spark, stg_root, spec) if cutoff is None or d <= cutoff]
+        out[spec.name] = visible[-1] if visible else None
+    return out
+
+
 def build_marts(spark: SparkSession, staged: dict[str, DataFrame], core_root: str) -> dict[str, DataFrame]:
     fact = read_table(spark, fs.join(core_root, "fact_orders"), FACT_SCHEMA)
     return {
@@ -81,7 +90,8 @@ def run_day(spark: SparkSession, source_dir: str, warehouse: str, day: date | st
     landed = land_batch_outcomes(spark, source_dir, roots["raw"], when)
     outcomes = stage_all(spark, roots["raw"], roots["stg"], STAGED, [when], resume=True, parallel=parallel)
     staged = staged_frames(spark, roots["stg"])
-    core = rebuild_core(spark, staged, roots["core"], clock, workers=parallel)
+    core = rebuild_core(spark, staged, roots["core"], clock, workers=parallel,
+                        days=newest_staged_dates(spark, roots["stg"]))
     marts_written = run_all({name: (lambda n=name, f=frame: truncate_reload(spark, f, fs.join(roots["mart"], n)))
                              for name, frame in build_marts(spark, staged, roots["core"]).items()}, parallel)
     failed = {n: e for n, e in marts_written.items() if isinstance(e, BaseException)}

@@ -185,7 +185,7 @@ def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """A handful of rows of the newest products delivery."""
     snap, _ = batches.latest_snapshot(_t(spark, folder, "products"))
-    return snap.limit(n)
+    return batches.preview_rows(snap, n)
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,6 +113,20 @@ def read_staged(spark: SparkSession, stg_root: str, spec: TableSpec) -> DataFram
     return read_table(spark, table_root(stg_root, spec), spec.schema())
 
 
+def staged_dates(spark: SparkSession, stg_root: str, spec: TableSpec) -> list[date]:
+    """Dates present in a staging table, from its folder listing alone.
+
+    A date folder exists only while it holds rows (an emptied date is
+    retired), so the newest folder is the newest date with rows and no data
+    file has to be opened to find it.
+    """
+    out = []
+    for entry in fs.list_dir(spark, table_root(stg_root, spec)):
+        if entry.is_dir and entry.name.startswith(f"{BATCH_COLUMN}="):
+            out.append(date.fromisoformat(entry.name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def _log_path(stg_root: str, spec: TableSpec, day: date) -> str:
     return fs.join(stg_root, LOAD_LOG, spec.name, f"{BATCH_COLUMN}={day}.json")
 

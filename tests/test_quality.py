@@ -52,3 +52,11 @@ def test_batch_quality_flags_unloadable_dates(spark):
            .collect()}
     assert got[D1] == (3, 0, 2, 1, False)
     assert got[D2] == (2, 1, 0, 1, False)
+
+
+def test_sorted_report_orders_nulls_like_a_sql_report(spark):
+    from quayside.operators.batches import sorted_report
+
+    df = spark.createDataFrame([("b", 2), (None, 5), ("a", 5), ("c", None)], "s string, n int")
+    got = [tuple(r) for r in sorted_report(df, [("n", True), "s"]).collect()]
+    assert got == [("c", None), ("a", 5), (None, 5), ("b", 2)]

@@ -61,3 +61,11 @@ def test_manifest_lists_every_expected_entity_for_every_date(spark, scratch):
     assert rows[("geolocation", date(2025, 12, 2))]["bytes"] is None
     assert rows[("orders", date(2025, 12, 2))]["bytes"] == os.path.getsize(
         os.path.join(raw, "orders", "ingest_date=2025-12-02", ORDERS.file_name))
+
+
+def test_landing_date_defaults_to_today(spark, scratch):
+    from quayside.functions.timing import load_clock
+
+    src = _source(f"{scratch}/src", {CUSTOMERS.file_name: "a,b,c,d,e\nc1,u1,01037,x,SP\n"})
+    rows = land_batch(spark, src, f"{scratch}/raw").collect()
+    assert {r["ingest_date"] for r in rows} == {load_clock().batch_date}

@@ -132,3 +132,24 @@ def test_staging_tables_can_be_registered_in_a_catalog(spark, scratch):
     assert [tuple(r) for r in got] == [(date(2025, 12, 1), 2)]
     columns = [c.name for c in spark.catalog.listColumns("stg_catalog_test.customers")]
     assert columns == CUSTOMERS.column_names + ["ingest_date"]
+
+
+def test_restart_after_a_stop_equals_one_uninterrupted_run(spark, scratch):
+    raw = f"{scratch}/raw"
+    days = [date(2025, 12, 1), date(2025, 12, 2), date(2025, 12, 3)]
+    _deliver(spark, raw, CUSTOMERS, _customers("a", "b"), days[0])
+    _deliver(spark, raw, CUSTOMERS, _customers("c", "c"), days[1])
+    _deliver(spark, raw, CUSTOMERS, _customers("d"), days[2])
+    whole = sorted(map(tuple, staging.stage_all_batches(spark, raw, f"{scratch}/once", (CUSTOMERS,)).collect()))
+
+    stopped = f"{scratch}/stopped"
+    staging.stage_all(spark, raw, stopped, (CUSTOMERS,), dates=[days[0]])
+    # a write that was cut off: rows left in the hidden pending folder
+    leftover = f"{stopped}/customers/_pending/cut-off"
+    spark.createDataFrame([("zz", "u", "1", "x", "y")], CUSTOMERS.schema(with_batch=False)).write.parquet(leftover)
+    again = sorted(map(tuple, staging.stage_all_batches(spark, raw, stopped, (CUSTOMERS,)).collect()))
+    assert again == whole
+    def rows(root):
+        return sorted(map(tuple, staging.read_staged(spark, root, CUSTOMERS).collect()))
+
+    assert rows(stopped) == rows(f"{scratch}/once")

@@ -18,6 +18,8 @@ field of every line is parsed and checked.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +73,15 @@ def read_csv_text(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
     it; the groups are combined with a union.
     """
     paths = paths if isinstance(paths, list) else [paths]
+    if len(paths) > 1:
+        # first bytes of many files: concurrent metadata-sized reads
+        with ThreadPoolExecutor(max_workers=min(32, len(paths))) as pool:
+            separators = list(pool.map(lambda p: line_separator(spark, p), paths))
+    else:
+        separators = [line_separator(spark, p) for p in paths]
     groups: dict[str, list[str]] = {}
-    for p in paths:
-        groups.setdefault(line_separator(spark, p), []).append(p)
+    for p, sep in zip(paths, separators):
+        groups.setdefault(sep, []).append(p)
     frames = []
     for sep, group in sorted(groups.items()) or [("\n", paths)]:
         reader = spark.read.schema(spec.text_schema()).options(**READ_OPTIONS)

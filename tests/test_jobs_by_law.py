@@ -108,3 +108,35 @@ def test_daily_run_counts_and_rerun(spark, scratch, small_dir):
     daily.run_day(spark, sources[last], warehouse, last)
     again = {(r["layer"], r["table_name"]): r["rows_cnt"] for r in daily.table_counts(spark, warehouse).collect()}
     assert again == counts
+
+
+def test_approx_top_sellers_follow_the_share_rules(spark, small_dir):
+    items = read_delivered(spark, small_dir, "order_items")
+    newest = items.agg(F.max("ingest_date")).first()[0]
+    lines = items.where((F.col("ingest_date") == F.lit(newest)) & F.col("seller_id").isNotNull())
+    total = lines.count()
+    exact = {r[0]: r[1] / total for r in lines.groupBy("seller_id").count().collect()}
+    got = {r["seller_id"]: r["item_share"] for r in jobs.approx_top_sellers(spark, small_dir).collect()}
+    assert {s for s, share in exact.items() if share >= 0.05} <= set(got)
+    assert not {s for s, share in exact.items() if share < 0.04} & set(got)
+    assert all(abs(share - exact[s]) <= 0.005 for s, share in got.items())
+
+
+def test_approx_quantiles_follow_the_rank_rule(spark, small_dir):
+    import math
+
+    from quayside.functions.timing import seconds_between
+
+    orders = read_delivered(spark, small_dir, "shop_orders")
+    newest = orders.agg(F.max("ingest_date")).first()[0]
+    rows = orders.where((F.col("ingest_date") == F.lit(newest)) & F.col("order_purchase_ts").isNotNull()
+                        & F.col("order_delivered_customer_date").isNotNull())
+    hours = sorted(r[0] / 3600 for r in rows.select(
+        seconds_between("order_purchase_ts", "order_delivered_customer_date")).collect())
+    [got] = jobs.approx_delivery_hours_quantiles(spark, small_dir).collect()
+    n = len(hours)
+    assert got["n"] == n
+    for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+        lo = hours[min(n, max(1, math.floor((q - 0.01) * n))) - 1]
+        hi = hours[min(n, max(1, math.ceil((q + 0.01) * n))) - 1]
+        assert lo <= got[name] <= hi

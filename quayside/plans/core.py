@@ -102,6 +102,29 @@ def rebuild_dimension(spark: SparkSession, rows: DataFrame, table: CoreTable, co
     return read_table(spark, path, dimension_schema(table))
 
 
+def core_schemas() -> dict[str, T.StructType]:
+    """Schemas of the five CORE tables by name."""
+    out = {t.name: dimension_schema(t) for t in (DIM_PRODUCT, DIM_SELLER, DIM_CUSTOMERS, DIM_PRODUCTS)}
+    out["fact_orders"] = FACT_SCHEMA
+    return out
+
+
+def ensure_core_tables(spark: SparkSession, core_root: str, database: str | None = None) -> None:
+    """Create missing CORE tables as typed empty tables; safe to repeat.
+
+    With ``database`` each table is also registered as ``<database>.<name>``.
+    """
+    for name, schema in core_schemas().items():
+        path = fs.join(core_root, name)
+        if not fs.exists(spark, path):
+            truncate_reload(spark, spark.createDataFrame([], schema), path, schema=schema)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name in core_schemas():
+            location = fs.qualify(spark, fs.join(core_root, name))
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{location}'")
+
+
 def _payments_rollup(payments: DataFrame) -> DataFrame:
     # largest single payment wins; ties go to the lowest sequence, null values last
     rank = F.struct(

@@ -20,7 +20,7 @@ from quayside import fs
 from quayside.functions.timing import LoadClock, load_clock
 from quayside.plans import marts
 from quayside.plans.parallel import run_all
-from quayside.plans.core import FACT_SCHEMA, CoreResult, dimension_schema, rebuild_core
+from quayside.plans.core import FACT_SCHEMA, CoreResult, dimension_schema, ensure_core_tables, rebuild_core
 from quayside.plans.staging import StageOutcome, read_staged, stage_all, staged_dates
 from quayside.sinks.tables import read_table, truncate_reload
 from quayside.sources.landing import land_batch_outcomes
@@ -87,6 +87,9 @@ def run_day(spark: SparkSession, source_dir: str, warehouse: str, day: date | st
     when = date.fromisoformat(str(day))
     roots = layer_roots(warehouse)
     clock = clock or load_clock()
+    for layer in ("raw", "stg", "mart"):
+        fs.mkdirs(spark, roots[layer])
+    ensure_core_tables(spark, roots["core"])
     landed = land_batch_outcomes(spark, source_dir, roots["raw"], when)
     outcomes = stage_all(spark, roots["raw"], roots["stg"], STAGED, [when], resume=True, parallel=parallel)
     staged = staged_frames(spark, roots["stg"])

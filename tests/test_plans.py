@@ -54,3 +54,21 @@ def test_numbering_is_partitioned_by_bucket(spark):
     rows = spark.range(1000).select(F.col("id").cast("string").alias("k"))
     text = plan(surrogate_key(rows, ["k"], "sk", 8))
     assert "hashpartitioning(_bucket" in text
+
+
+def test_no_full_table_goes_through_one_partition(spark, small_dir):
+    """Single-partition exchanges only ever carry partial aggregates or per-bucket sizes."""
+    from quayside.operators.batches import latest_snapshot
+    from quayside.plans import core
+    from quayside.sources.delivered import read_delivered
+
+    products = read_delivered(spark, small_dir, "products")
+    frames = [core.build_dimension(products, core.DIM_PRODUCT, check=False), jobs.avg_delivery_hours(spark, small_dir),
+              jobs.rows_per_batch(spark, small_dir), jobs.seller_revenue(spark, small_dir),
+              jobs.approx_top_sellers(spark, small_dir), latest_snapshot(products)[0]]
+    for df in frames:
+        lines = plan(df).splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                child = lines[i + 1]
+                assert "HashAggregate" in child and ("partial_" in child or "_bucket" in child), child

@@ -127,6 +127,22 @@ def staged_dates(spark: SparkSession, stg_root: str, spec: TableSpec) -> list[da
     return sorted(out)
 
 
+def register_staged_views(spark: SparkSession, stg_root: str, specs: tuple[TableSpec, ...] = STAGED,
+                          prefix: str = "stg_") -> list[str]:
+    """Register each staging table as a temporary view ``<prefix><name>`` for Spark SQL.
+
+    Batch filters then read naturally with named parameters, e.g.
+    ``spark.sql("SELECT count(*) FROM stg_orders WHERE ingest_date = :d", args={"d": day})``,
+    and still prune to one date partition.
+    """
+    names = []
+    for spec in specs:
+        name = f"{prefix}{spec.name}"
+        read_staged(spark, stg_root, spec).createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
 def _log_path(stg_root: str, spec: TableSpec, day: date) -> str:
     return fs.join(stg_root, LOAD_LOG, spec.name, f"{BATCH_COLUMN}={day}.json")
 

@@ -153,3 +153,14 @@ def test_restart_after_a_stop_equals_one_uninterrupted_run(spark, scratch):
         return sorted(map(tuple, staging.read_staged(spark, root, CUSTOMERS).collect()))
 
     assert rows(stopped) == rows(f"{scratch}/once")
+
+
+def test_staged_views_answer_parameterized_sql(spark, scratch):
+    raw, stg = f"{scratch}/raw", f"{scratch}/stg"
+    _deliver(spark, raw, CUSTOMERS, _customers("a", "b"), date(2025, 12, 1))
+    _deliver(spark, raw, CUSTOMERS, _customers("c"), date(2025, 12, 2))
+    staging.stage_entity(spark, raw, stg, CUSTOMERS)
+    assert staging.register_staged_views(spark, stg, (CUSTOMERS,)) == ["stg_customers"]
+    df = spark.sql("SELECT count(*) AS n FROM stg_customers WHERE ingest_date = :d", args={"d": date(2025, 12, 1)})
+    assert df.first()["n"] == 2
+    assert "PartitionFilters: [isnotnull(ingest_date" in df._jdf.queryExecution().executedPlan().toString()

@@ -38,27 +38,26 @@ def approx_quantiles(col: Column | str, probabilities: list[float], accuracy: in
     return F.percentile_approx(c, probabilities, accuracy)
 
 
-def _reduce(counts: dict, k: int) -> dict:
+def _reduce(counters: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {v: c - cut for v, c in counts.items() if c > cut}
+    if len(counters) <= k:
+        return counters
+    cut = counters.nlargest(k + 1).iloc[-1]
+    return counters[counters > cut] - cut
 
 
 def _summaries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
+        counters = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:
-            values = pdf["value"]
-            total += len(values)
-            for v, c in values.value_counts(sort=False).items():
-                counters[v] = counters.get(v, 0) + int(c)
-            counters = _reduce(counters, k)
-        rows = [(v, c, 0) for v, c in counters.items()]
-        rows.append((None, 0, total))
-        yield pd.DataFrame(rows, columns=["value", "count", "rows"])
+            total += len(pdf)
+            counts = pdf["value"].value_counts(sort=False)
+            counters = _reduce(counters.add(counts, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"value": counters.index.astype(object), "count": counters.to_numpy(dtype="int64"),
+                            "rows": 0})
+        tail = pd.DataFrame({"value": [None], "count": [0], "rows": [total]})
+        yield pd.concat([out, tail], ignore_index=True)
 
     return summarize
 

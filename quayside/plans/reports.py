@@ -16,7 +16,7 @@ tables registered as views under their names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numeric import rounded_ratio
@@ -112,7 +112,7 @@ def _delivered_with_purchase(orders: DataFrame) -> DataFrame:
     return snap.where(F.col("order_purchase_ts").isNotNull() & F.col("order_delivered_customer_date").isNotNull())
 
 
-def _late() -> F.Column:
+def _late() -> Column:
     estimate = F.col("order_estimated_delivery_date")
     return estimate.isNotNull() & (F.to_date("order_delivered_customer_date") > estimate)
 
@@ -325,8 +325,12 @@ FROM g
 """
 
 
-def _per_order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Distinct orders of the newest orders batch with item and payment totals of that date."""
+def _per_order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame | None:
+    """Distinct orders of the newest orders batch with item and payment totals of that date.
+
+    None when there are no orders at all.  Children are summed per order
+    before the joins, so each order meets one row of each.
+    """
     orders_d, day = latest_snapshot(orders)
     if day is None:
         return None

@@ -140,3 +140,29 @@ def test_approx_quantiles_follow_the_rank_rule(spark, small_dir):
         lo = hours[min(n, max(1, math.floor((q - 0.01) * n))) - 1]
         hi = hours[min(n, max(1, math.ceil((q + 0.01) * n))) - 1]
         assert lo <= got[name] <= hi
+
+
+def test_daily_run_restarted_mid_day_equals_uninterrupted(spark, scratch, small_dir):
+    from quayside.plans.staging import stage_all
+    from quayside.sources.landing import land_batch_outcomes
+
+    sources = _sources(spark, small_dir, os.path.join(scratch, "src"))
+    first, second = sorted(sources)[:2]
+    straight = os.path.join(scratch, "straight")
+    for day in (first, second):
+        daily.run_day(spark, sources[day], straight, day)
+    stopped = os.path.join(scratch, "stopped")
+    daily.run_day(spark, sources[first], stopped, first)
+    roots = daily.layer_roots(stopped)
+    land_batch_outcomes(spark, sources[second], roots["raw"], second)
+    stage_all(spark, roots["raw"], roots["stg"], dates=[second])
+    daily.run_day(spark, sources[second], stopped, second)
+
+    def counts(wh):
+        return sorted(map(tuple, daily.table_counts(spark, wh).collect()))
+
+    assert counts(stopped) == counts(straight)
+    for spec in STAGED:
+        a = daily.read_staged(spark, roots["stg"], spec)
+        b = daily.read_staged(spark, daily.layer_roots(straight)["stg"], spec)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -25,6 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,10 +102,23 @@ def ensure_tables(spark: SparkSession, stg_root: str, specs: tuple[TableSpec, ..
                 f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{location}'")
 
 
-def refresh_catalog(spark: SparkSession, database: str, spec: TableSpec) -> None:
-    """Make a registered table see dates added or removed on disk."""
+def refresh_catalog(spark: SparkSession, database: str, spec: TableSpec, stg_root: str) -> None:
+    """Make a registered table see dates added on disk and forget dates that were emptied.
+
+    Catalogs that track partitions learn new date folders by recovering
+    partitions and drop the ones whose folder is gone; otherwise a refresh
+    re-lists the folder.
+    """
     name = f"{database}.{spec.name}"
-    spark.catalog.recoverPartitions(name)
+    try:
+        listed = {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    except AnalysisException:
+        listed = None
+    if listed is not None:
+        spark.catalog.recoverPartitions(name)
+        on_disk = {str(d) for d in staged_dates(spark, stg_root, spec)}
+        for day in sorted(listed - on_disk):
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({BATCH_COLUMN} = DATE'{day}')")
     spark.catalog.refreshTable(name)
 
 

@@ -126,10 +126,16 @@ def test_staging_tables_can_be_registered_in_a_catalog(spark, scratch):
     staging.ensure_tables(spark, stg, (CUSTOMERS,), database="stg_catalog_test")
     staging.ensure_tables(spark, stg, (CUSTOMERS,), database="stg_catalog_test")
     _deliver(spark, raw, CUSTOMERS, _customers("a", "b"), date(2025, 12, 1))
+    _deliver(spark, raw, CUSTOMERS, _customers("c"), date(2025, 12, 2))
+    staging.stage_entity(spark, raw, stg, CUSTOMERS)
+    staging.refresh_catalog(spark, "stg_catalog_test", CUSTOMERS, stg)
+    query = "SELECT ingest_date, count(*) AS n FROM stg_catalog_test.customers GROUP BY ingest_date ORDER BY 1"
+    got = spark.sql(query).collect()
+    assert [tuple(r) for r in got] == [(date(2025, 12, 1), 2), (date(2025, 12, 2), 1)]
+    _deliver(spark, raw, CUSTOMERS, [], date(2025, 12, 1))
     staging.stage_entity(spark, raw, stg, CUSTOMERS)
-    staging.refresh_catalog(spark, "stg_catalog_test", CUSTOMERS)
-    got = spark.sql("SELECT ingest_date, count(*) AS n FROM stg_catalog_test.customers GROUP BY ingest_date").collect()
-    assert [tuple(r) for r in got] == [(date(2025, 12, 1), 2)]
+    staging.refresh_catalog(spark, "stg_catalog_test", CUSTOMERS, stg)
+    assert [tuple(r) for r in spark.sql(query).collect()] == [(date(2025, 12, 2), 1)]
     columns = [c.name for c in spark.catalog.listColumns("stg_catalog_test.customers")]
     assert columns == CUSTOMERS.column_names + ["ingest_date"]
 

@@ -122,9 +122,10 @@ def replace_by_date(
     target = partition_dir(table_root, day_str, column)
     retired = fs.join(table_root, RETIRED, token, f"{column}={day_str}")
     try:
-        n = write_aside(spark, rows.drop(column), pending)
+        content = rows.drop(column)
+        n = write_aside(spark, content, pending)
         if keys and n:
-            written = spark.read.parquet(pending)
+            written = spark.read.schema(content.schema).parquet(pending)
             nulls, dups = key_violations(written, list(keys))
             if nulls or dups:
                 violation = KeyViolation(list(keys), nulls, dups)
@@ -164,7 +165,7 @@ def truncate_reload(
     try:
         n = write_aside(spark, rows, pending, partition_by=partition_by)
         if keys and n:
-            nulls, dups = key_violations(spark.read.parquet(pending), list(keys))
+            nulls, dups = key_violations(spark.read.schema(rows.schema).parquet(pending), list(keys))
             if nulls or dups:
                 violation = KeyViolation(list(keys), nulls, dups)
                 violation.rows = n

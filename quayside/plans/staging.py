@@ -78,6 +78,13 @@ def is_data_error(error: BaseException) -> bool:
     return any(m in text for m in DATA_ERROR_MARKERS)
 
 
+def data_error_reason(error: BaseException, limit: int = 500) -> str:
+    """The line of an error that says what was wrong with the data."""
+    lines = [line.strip() for line in str(error).splitlines() if line.strip()]
+    marked = [line for line in lines if any(m in line for m in DATA_ERROR_MARKERS)]
+    return (marked or lines or ["bad value"])[0][:limit]
+
+
 def table_root(stg_root: str, spec: TableSpec) -> str:
     return fs.join(stg_root, spec.name)
 
@@ -208,8 +215,8 @@ def stage_batch(spark: SparkSession, raw_root: str, stg_root: str, spec: TableSp
     except Exception as error:
         if not is_data_error(error):
             raise
-        reason = next((line for line in str(error).splitlines() if line.strip()), "bad value")
-        outcome = StageOutcome(spec.name, delivery.day, "rejected", count_records(spark, delivery), reason[:500])
+        outcome = StageOutcome(spec.name, delivery.day, "rejected", count_records(spark, delivery),
+                               data_error_reason(error))
     if outcome.status == "rejected":
         log.warning("rejected %s for %s: %s", spec.name, delivery.day, outcome.reason)
     _record(spark, stg_root, delivery, outcome)

@@ -170,3 +170,16 @@ def test_staged_views_answer_parameterized_sql(spark, scratch):
     df = spark.sql("SELECT count(*) AS n FROM stg_customers WHERE ingest_date = :d", args={"d": date(2025, 12, 1)})
     assert df.first()["n"] == 2
     assert "PartitionFilters: [isnotnull(ingest_date" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_malformed_line_rejects_the_date_and_the_run_goes_on(spark, scratch):
+    raw, stg = f"{scratch}/raw", f"{scratch}/stg"
+    d1, d2 = date(2025, 12, 1), date(2025, 12, 2)
+    _deliver(spark, raw, CUSTOMERS, _customers("a"), d1)
+    folder = date_dir(raw, CUSTOMERS, d2)
+    os.makedirs(folder)
+    with open(os.path.join(folder, CUSTOMERS.file_name), "w") as f:
+        f.write("a,b,c,d,e\nc1,u1,01037,x,SP\nc2,u2,01038,y\n")
+    outcomes = staging.stage_entity(spark, raw, stg, CUSTOMERS)
+    assert [(o.ingest_date, o.status, o.rows_cnt) for o in outcomes] == [(d1, "accepted", 1), (d2, "rejected", 2)]
+    assert "alformed" in outcomes[1].reason or "MALFORMED" in outcomes[1].reason

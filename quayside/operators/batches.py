@@ -46,9 +46,14 @@ def max_batch_date(table: DataFrame, batch: str = BATCH_COLUMN) -> date | None:
     return value
 
 
-def latest_snapshot(table: DataFrame, batch: str = BATCH_COLUMN) -> tuple[DataFrame, date | None]:
-    """The rows of the newest batch and its date; an empty table gives no rows."""
-    newest = max_batch_date(table, batch)
+def latest_snapshot(table: DataFrame, batch: str = BATCH_COLUMN,
+                    day: date | None = None) -> tuple[DataFrame, date | None]:
+    """The rows of the newest batch and its date; an empty table gives no rows.
+
+    ``day`` names the newest batch when the caller already knows it (for
+    instance from a partition listing), which saves the aggregate.
+    """
+    newest = day if day is not None else max_batch_date(table, batch)
     if newest is None:
         return table.where(F.lit(False)), None
     return filter_batch(table, newest, batch), newest

@@ -114,10 +114,13 @@ def ensure_core_tables(spark: SparkSession, core_root: str, database: str | None
 
     With ``database`` each table is also registered as ``<database>.<name>``.
     """
-    for name, schema in core_schemas().items():
-        path = fs.join(core_root, name)
-        if not fs.exists(spark, path):
-            truncate_reload(spark, spark.createDataFrame([], schema), path, schema=schema)
+    missing = {name: schema for name, schema in core_schemas().items()
+               if not fs.exists(spark, fs.join(core_root, name))}
+    created = run_all({name: (lambda n=name, sc=schema: truncate_reload(
+        spark, spark.createDataFrame([], sc), fs.join(core_root, n), schema=sc)) for name, schema in missing.items()})
+    for result in created.values():
+        if isinstance(result, BaseException):
+            raise result
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for name in core_schemas():

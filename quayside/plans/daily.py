@@ -70,14 +70,17 @@ def newest_staged_dates(spark: SparkSession, stg_root: str, cutoff: date | None
     return out
 
 
-def build_marts(spark: SparkSession, staged: dict[str, DataFrame], core_root: str) -> dict[str, DataFrame]:
+def build_marts(spark: SparkSession, staged: dict[str, DataFrame], core_root: str,
+                days: dict[str, date | None] | None = None) -> dict[str, DataFrame]:
+    """The four marts over the rebuilt fact and the newest staged batches (``days``, when known)."""
     fact = read_table(spark, fs.join(core_root, "fact_orders"), FACT_SCHEMA)
+    days = days or {}
     return {
         "orders_trend": marts.orders_trend(fact),
-        "top_products": marts.top_products(staged["order_items"]),
+        "top_products": marts.top_products(staged["order_items"], day=days.get("order_items")),
         "avg_basket": marts.avg_basket(fact),
         "revenue_by_category": marts.revenue_by_category(
-            staged["order_items"], staged["products"], staged["product_category_name_translation"]),
+            staged["order_items"], staged["products"], staged["product_category_name_translation"], days),
     }
 
 
@@ -93,10 +96,10 @@ def run_day(spark: SparkSession, source_dir: str, warehouse: str, day: date | st
     landed = land_batch_outcomes(spark, source_dir, roots["raw"], when)
     outcomes = stage_all(spark, roots["raw"], roots["stg"], STAGED, [when], resume=True, parallel=parallel)
     staged = staged_frames(spark, roots["stg"])
-    core = rebuild_core(spark, staged, roots["core"], clock, workers=parallel,
-                        days=newest_staged_dates(spark, roots["stg"]))
+    days = newest_staged_dates(spark, roots["stg"])
+    core = rebuild_core(spark, staged, roots["core"], clock, workers=parallel, days=days)
     marts_written = run_all({name: (lambda n=name, f=frame: truncate_reload(spark, f, fs.join(roots["mart"], n)))
-                             for name, frame in build_marts(spark, staged, roots["core"]).items()}, parallel)
+                             for name, frame in build_marts(spark, staged, roots["core"], days).items()}, parallel)
     failed = {n: e for n, e in marts_written.items() if isinstance(e, BaseException)}
     if failed:
         core.errors.update({f"mart.{n}": str(e).splitlines()[0] for n, e in failed.items()})

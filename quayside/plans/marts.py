@@ -8,6 +8,8 @@ after the fact side has been reduced to one row per lookup key.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,13 +67,13 @@ FROM t
 """
 
 
-def top_products(items: DataFrame, k: int = 10) -> DataFrame:
+def top_products(items: DataFrame, k: int = 10, day: date | None = None) -> DataFrame:
     """The ``k`` products with the most item rows in the newest batch, with revenue.
 
     A top-k over the aggregate: each task keeps its best ``k`` and one task
     merges them (TakeOrderedAndProject), so no full sort is needed.
     """
-    snap, _ = latest_snapshot(items)
+    snap, _ = latest_snapshot(items, day=day)
     per_product = (snap.where(F.col("product_id").isNotNull()).groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("items_cnt"), F.sum("price").alias("revenue")))
     return (per_product.orderBy(F.desc("items_cnt"), F.asc("product_id")).limit(k)
@@ -88,30 +90,35 @@ LIMIT 10
 """
 
 
-def product_categories(products: DataFrame) -> DataFrame:
+def product_categories(products: DataFrame, day: date | None = None) -> DataFrame:
     """product_id -> its smallest non-null category in the newest products batch."""
-    snap, _ = latest_snapshot(products)
+    snap, _ = latest_snapshot(products, day=day)
     return snap.groupBy("product_id").agg(F.min("product_category_name").alias("product_category_name"))
 
 
-def category_names(translation: DataFrame) -> DataFrame:
+def category_names(translation: DataFrame, day: date | None = None) -> DataFrame:
     """category -> its smallest English name in the newest translation batch."""
-    snap, _ = latest_snapshot(translation)
+    snap, _ = latest_snapshot(translation, day=day)
     return (snap.where(F.col("product_category_name").isNotNull()).groupBy("product_category_name")
             .agg(F.min("product_category_name_english").alias("english")))
 
 
-def revenue_by_category(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+def revenue_by_category(items: DataFrame, products: DataFrame, translation: DataFrame,
+                        days: dict[str, date | None] | None = None) -> DataFrame:
     """Item rows and revenue per category, named in English where a translation exists.
 
     Items are first reduced to one row per product, so the category lookups
-    join against distinct products, never against raw lines.
+    join against distinct products, never against raw lines.  ``days`` may
+    name the newest batch of ``order_items``, ``products`` and
+    ``product_category_name_translation`` when already known.
     """
-    snap, _ = latest_snapshot(items)
+    days = days or {}
+    snap, _ = latest_snapshot(items, day=days.get("order_items"))
     per_product = snap.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("items_cnt"), F.sum("price").alias("revenue"))
-    names = broadcast_if_bounded(category_names(translation), LOOKUP_ROW_LIMIT)
-    joined = (per_product.join(product_categories(products), "product_id", "left")
+    names = broadcast_if_bounded(category_names(translation, days.get("product_category_name_translation")),
+                                 LOOKUP_ROW_LIMIT)
+    joined = (per_product.join(product_categories(products, days.get("products")), "product_id", "left")
               .join(names, "product_category_name", "left"))
     category = F.coalesce(F.col("english"), F.col("product_category_name"), F.lit("unknown"))
     return joined.groupBy(category.alias("category")).agg(

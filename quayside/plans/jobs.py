@@ -200,10 +200,15 @@ def seller_customer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_city_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """City names spelled in several ways within a state."""
+    """Customer city names spelled in several ways within a state."""
     return places.customer_city_variants(_t(spark, folder, "customers"))
 
 
+def seller_city_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller city names spelled in several ways within a state."""
+    return places.seller_city_variants(_t(spark, folder, "sellers"))
+
+
 # ---------------------------------------------------------------- batches and quality
 
 

@@ -25,35 +25,49 @@ def city_key(col: Column) -> Column:
     return F.lower(F.trim(F.translate(col, ACCENTED, PLAIN)))
 
 
-def customer_city_variants(customers: DataFrame) -> DataFrame:
-    """Per state, city names spelled in more than one way in the newest customers delivery.
+def city_variants(rows: DataFrame, state: str, city: str) -> DataFrame:
+    """Per state, city names spelled in more than one way in the newest delivery of ``rows``.
 
-    One row per (customer_state, city_key) with at least two distinct raw
-    spellings: spellings, the number of distinct raw texts; rows_cnt, the
-    customers rows carrying any of them.  Rows with a null city are left out.
+    One row per (state, city_key) with at least two distinct raw spellings:
+    spellings, the number of distinct raw texts; rows_cnt, the rows carrying
+    any of them.  Rows with a null city are left out.
     """
-    snap, _ = latest_snapshot(customers)
-    named = snap.where(F.col("customer_city").isNotNull())
-    per_spelling = named.groupBy("customer_state", city_key(F.col("customer_city")).alias("city_key"),
-                                 "customer_city").agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_spelling.groupBy("customer_state", "city_key").agg(
+    snap, _ = latest_snapshot(rows)
+    named = snap.where(F.col(city).isNotNull())
+    per_spelling = named.groupBy(state, city_key(F.col(city)).alias("city_key"), city).agg(
+        F.count(F.lit(1)).alias("n"))
+    per_key = per_spelling.groupBy(state, "city_key").agg(
         F.count(F.lit(1)).cast("long").alias("spellings"), F.sum("n").cast("long").alias("rows_cnt"))
     return per_key.where(F.col("spellings") >= 2)
 
 
-CUSTOMER_CITY_VARIANTS_SQL = f"""
+def customer_city_variants(customers: DataFrame) -> DataFrame:
+    """City spellings per customer state in the newest customers delivery."""
+    return city_variants(customers, "customer_state", "customer_city")
+
+
+def seller_city_variants(sellers: DataFrame) -> DataFrame:
+    """City spellings per seller state in the newest sellers delivery."""
+    return city_variants(sellers, "seller_state", "seller_city")
+
+
+def _city_variants_sql(table: str, state: str, city: str) -> str:
+    return f"""
 WITH c AS (
-  SELECT customer_state, lower(trim(translate(customer_city, '{ACCENTED}', '{PLAIN}'))) AS city_key,
-         customer_city
-  FROM customers
-  WHERE ingest_date = (SELECT max(ingest_date) FROM customers) AND customer_city IS NOT NULL
+  SELECT {state}, lower(trim(translate({city}, '{ACCENTED}', '{PLAIN}'))) AS city_key, {city}
+  FROM {table}
+  WHERE ingest_date = (SELECT max(ingest_date) FROM {table}) AND {city} IS NOT NULL
 )
-SELECT customer_state, city_key, count(DISTINCT customer_city)::BIGINT AS spellings, count(*)::BIGINT AS rows_cnt
-FROM c GROUP BY customer_state, city_key
-HAVING count(DISTINCT customer_city) >= 2
+SELECT {state}, city_key, count(DISTINCT {city})::BIGINT AS spellings, count(*)::BIGINT AS rows_cnt
+FROM c GROUP BY {state}, city_key
+HAVING count(DISTINCT {city}) >= 2
 """
 
 
+CUSTOMER_CITY_VARIANTS_SQL = _city_variants_sql("customers", "customer_state", "customer_city")
+SELLER_CITY_VARIANTS_SQL = _city_variants_sql("sellers", "seller_state", "seller_city")
+
+
 def seller_customer_state_flows(items: DataFrame, orders: DataFrame, customers: DataFrame,
                                 sellers: DataFrame) -> DataFrame:
     """Orders, item lines and revenue per (seller state, customer state) pair.

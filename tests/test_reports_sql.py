@@ -44,6 +44,7 @@ CASES = [
     (jobs.order_status_transitions, changes.ORDER_STATUS_TRANSITIONS_SQL),
     (jobs.seller_customer_state_flows, places.SELLER_CUSTOMER_STATE_FLOWS_SQL),
     (jobs.customer_city_variants, places.CUSTOMER_CITY_VARIANTS_SQL),
+    (jobs.seller_city_variants, places.SELLER_CITY_VARIANTS_SQL),
 ]
 
 

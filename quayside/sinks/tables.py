@@ -15,6 +15,7 @@ promise is one writer per table at a time.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -81,7 +82,8 @@ def _conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
 def write_aside(spark: SparkSession, df: DataFrame, pending: str, fmt: str = "parquet",
                 options: dict[str, str] | None = None, partition_by: list[str] | None = None) -> int:
     """Write ``df`` to a folder nobody reads yet; returns the number of rows written."""
-    obs = Observation("rows_written")
+    # unique per write: writes of one session may run concurrently
+    obs = Observation(f"rows_written_{uuid.uuid4().hex}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = counted.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:

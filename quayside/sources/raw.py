@@ -98,7 +98,7 @@ def write_delivery(spark: SparkSession, rows: DataFrame, folder: str, file_name:
     parent, leaf = folder.rstrip("/").rsplit("/", 1)
     token = fs.new_token()
     pending = fs.join(parent, PENDING, f"{leaf}-{token}")
-    obs = Observation("delivery_rows")
+    obs = Observation(f"delivery_rows_{token}")
     try:
         counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(pending)

@@ -71,3 +71,13 @@ def test_truncate_reload_replaces_whole_and_survives_failure(spark, scratch):
     truncate_reload(spark, _rows(spark, []), t)
     empty = spark.read.parquet(t)
     assert empty.count() == 0 and empty.columns == ["k", "v", "ingest_date"]
+
+
+def test_concurrent_writes_count_their_own_rows(spark, scratch):
+    from quayside.plans.parallel import run_all
+
+    sizes = {f"t{i}": 10 * (i + 1) for i in range(6)}
+    tasks = {name: (lambda n=name, k=k: replace_by_date(
+        spark, spark.range(k).selectExpr("cast(id as string) as k", "cast(id as int) as v"),
+        f"{scratch}/{n}", date(2025, 12, 1)).rows) for name, k in sizes.items()}
+    assert run_all(tasks, workers=6) == sizes

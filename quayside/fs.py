@@ -72,13 +72,6 @@ def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted((_info(s) for s in fs.listStatus(p)), key=lambda f: f.name)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    statuses = _fs(spark, pattern).globStatus(_path(spark, pattern))
-    if statuses is None:
-        return []
-    return sorted((_info(s) for s in statuses), key=lambda f: f.path)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Atomic rename on stores that support it; raises when it fails."""
     fs = _fs(spark, src)

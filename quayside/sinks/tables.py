@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside import fs
+from quayside.operators.batches import stamp_batch
 from quayside.operators.quality import KeyViolation, key_violations
 from quayside.specs import BATCH_COLUMN
 
@@ -117,7 +118,7 @@ def replace_by_date(
         # a projection of it would be pruned, a filter never is
         rows = rows.where(F.when(outside, F.raise_error(mismatch)).otherwise(F.lit(True)))
     else:
-        rows = rows.withColumn(column, F.lit(day_str).cast("date"))
+        rows = stamp_batch(rows, day_str, batch=column)
     rows = _conform(rows, schema)
     token = fs.new_token()
     pending = fs.join(table_root, PENDING, token)

@@ -23,7 +23,3 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 def read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The snapshot table ``name`` of ``folder`` as a DataFrame."""
     return spark.read.parquet(table_path(spark, folder, name))
-
-
-def read_many(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
-    return {n: read_delivered(spark, folder, n) for n in names}

@@ -183,3 +183,18 @@ def test_malformed_line_rejects_the_date_and_the_run_goes_on(spark, scratch):
     outcomes = staging.stage_entity(spark, raw, stg, CUSTOMERS)
     assert [(o.ingest_date, o.status, o.rows_cnt) for o in outcomes] == [(d1, "accepted", 1), (d2, "rejected", 2)]
     assert "alformed" in outcomes[1].reason or "MALFORMED" in outcomes[1].reason
+
+
+def test_scan_raw_batch_reads_one_date_with_its_date(spark, scratch):
+    from quayside.operators.batches import stamp_batch
+    from quayside.sources.raw import scan_raw_batch
+
+    raw = f"{scratch}/raw"
+    _deliver(spark, raw, CUSTOMERS, _customers("a", "b"), date(2025, 12, 1))
+    _deliver(spark, raw, CUSTOMERS, _customers("c"), date(2025, 12, 2))
+    rows = scan_raw_batch(spark, raw, CUSTOMERS, date(2025, 12, 2)).collect()
+    assert [(r["customer_id"], r["ingest_date"]) for r in rows] == [("c", date(2025, 12, 2))]
+    with pytest.raises(MissingDelivery):
+        scan_raw_batch(spark, raw, CUSTOMERS, date(2025, 12, 3))
+    stamped = stamp_batch(spark.createDataFrame([("x", 1)], "a string, b int"), "2025-12-05", ["a"])
+    assert [tuple(r) for r in stamped.collect()] == [("x", date(2025, 12, 5))]

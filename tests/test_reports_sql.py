@@ -62,3 +62,43 @@ def test_ordered_reports_keep_their_order(spark, small_dir, duck_small):
     got = [tuple(r)[:2] for r in jobs.latest_orders(spark, small_dir).collect()]
     want = [tuple(r)[:2] for r in duck_small.execute(reports.LATEST_ORDERS_SQL).fetchall()]
     assert got == want
+
+
+# Jobs defined on the order fact or the dimensions refuse to load batches with
+# null or repeated keys, which every date of the odd tables has.
+FACT_BASED = {"avg_basket", "orders_trend", "reconcile_fact_orders", "fact_orders", "dim_customers", "dim_products"}
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    import duckdb
+
+    from tests.conftest import TABLES
+
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+    if job.__name__ in FACT_BASED:
+        from quayside.operators.quality import KeyViolation
+
+        with pytest.raises(KeyViolation):
+            job(spark, odd_dir).collect()
+        return
+    assert_same_rows(job(spark, odd_dir).collect(), duck_odd.execute(sql).fetchall())

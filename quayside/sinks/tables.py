@@ -153,12 +153,15 @@ def truncate_reload(
     schema: T.StructType | None = None,
     keys: list[str] | tuple[str, ...] = (),
     partition_by: list[str] | None = None,
+    discard_previous: bool = False,
 ) -> WriteResult:
     """Replace a whole table with ``rows``; never leaves it empty or partial.
 
     The new content is written beside the table, validated (schema, and null
     or repeated ``keys`` when given), then swapped in.  If anything fails the
-    earlier content stays in place, whole and readable.
+    earlier content stays in place, whole and readable.  The replaced content
+    is retired, or deleted after the swap with ``discard_previous`` (only for
+    callers that wrote that content themselves in the same run).
     """
     rows = _conform(rows, schema)
     parent, name = table_path.rstrip("/").rsplit("/", 1)
@@ -177,6 +180,8 @@ def truncate_reload(
     except Exception:
         fs.delete_own(spark, pending)
         raise
+    if discard_previous:
+        fs.delete_own(spark, retired)
     return WriteResult(table_path, n, token)
 
 

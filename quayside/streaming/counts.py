@@ -32,8 +32,13 @@ def running_counts(spark: SparkSession, source: str, schema: T.StructType, keys:
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
     out_schema = T.StructType([schema[k] for k in keys] + [T.StructField(count_name, T.LongType())])
 
+    published = {"by_this_run": False}
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        truncate_reload(spark, batch.select(*keys, F.col(count_name).cast("long")), output, schema=out_schema)
+        # the copy replaced here is discarded only when this run wrote it
+        truncate_reload(spark, batch.select(*keys, F.col(count_name).cast("long")), output, schema=out_schema,
+                        discard_previous=published["by_this_run"])
+        published["by_this_run"] = True
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))

@@ -67,3 +67,15 @@ def test_stream_stages_files_as_they_land(spark, scratch):
     assert [(o.ingest_date, o.status) for o in outcomes] == [(d2, "rejected")]
     got = read_staged(spark, stg, CUSTOMERS).select("customer_id", F.col("ingest_date")).collect()
     assert [tuple(r) for r in got] == [("a", d1)]
+
+
+def test_republished_results_do_not_pile_up(spark, scratch):
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    os.makedirs(src)
+    for i in range(4):
+        _drop(spark, src, f"f{i}", [(f"o{i}", "delivered", date(2025, 12, 1))])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    rows = rows_per_batch_stream(spark, src, schema, f"{scratch}/ckpt", out, max_files_per_trigger=1).collect()
+    assert [tuple(r) for r in rows] == [(date(2025, 12, 1), 4)]
+    retired = os.path.join(scratch, "_retired")
+    assert not os.path.exists(retired) or len(os.listdir(retired)) <= 1

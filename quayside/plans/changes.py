@@ -6,7 +6,7 @@ is not delivered; it is recovered by comparing the two newest batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.batches import filter_batch, max_batch_date, previous_batch_date
@@ -49,3 +49,63 @@ SELECT a.s AS status_d0, b.s AS status_d1, count(*)::BIGINT AS orders_cnt,
 FROM a JOIN b ON a.order_id = b.order_id
 GROUP BY a.s, b.s
 """
+
+
+def early_orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orphan item rows per delivery date, split by whether their order arrives in the next delivery.
+
+    For each date D of ``items``: orphan_items, item rows of D whose order_id
+    matches no orders row of D (null ids count); next_orders_date, the first
+    orders delivery after D (null if none yet); early_items, orphans whose
+    order_id is present in that next delivery; still_orphan_items, the rest
+    (null while there is no next delivery).  Item rows are reduced to one row
+    per (date, order) before any join.
+    """
+    per_order = items.groupBy("ingest_date", "order_id").agg(F.count(F.lit(1)).alias("n"))
+    parents = (orders.where(F.col("order_id").isNotNull()).select("ingest_date", "order_id").distinct()
+               .withColumn("_hit", F.lit(True)))
+    orphans = (per_order.join(parents, ["ingest_date", "order_id"], "left")
+               .where(F.col("_hit").isNull()).drop("_hit"))
+    # first orders delivery after each item date: one row per delivery date of
+    # either table, then the smallest later orders date in date order
+    dates = (items.select("ingest_date", F.lit(True).alias("has_items"), F.lit(False).alias("has_orders"))
+             .unionByName(orders.select("ingest_date", F.lit(False).alias("has_items"),
+                                        F.lit(True).alias("has_orders")))
+             .groupBy("ingest_date").agg(F.max("has_items").alias("has_items"),
+                                         F.max("has_orders").alias("has_orders")))
+    after = Window.orderBy("ingest_date").rowsBetween(1, Window.unboundedFollowing)
+    following = (dates.withColumn("next_orders_date",
+                                  F.min(F.when(F.col("has_orders"), F.col("ingest_date"))).over(after))
+                 .where(F.col("has_items")).select("ingest_date", "next_orders_date"))
+    later = parents.select(F.col("ingest_date").alias("next_orders_date"), "order_id", "_hit")
+    classified = (orphans.join(following, "ingest_date", "left")
+                  .join(later, ["next_orders_date", "order_id"], "left"))
+    totals = classified.groupBy("ingest_date", "next_orders_date").agg(
+        F.sum("n").cast("long").alias("orphan_items"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), F.col("n"))), F.lit(0)).cast("long").alias("early_items"))
+    report = following.join(totals.drop("next_orders_date"), "ingest_date", "left")
+    orphan = F.coalesce(F.col("orphan_items"), F.lit(0)).cast("long")
+    early = F.coalesce(F.col("early_items"), F.lit(0)).cast("long")
+    return report.select(
+        "ingest_date", orphan.alias("orphan_items"), "next_orders_date", early.alias("early_items"),
+        F.when(F.col("next_orders_date").isNotNull(), orphan - early).cast("long").alias("still_orphan_items"))
+
+
+EARLY_ORPHAN_ITEMS_SQL = """
+WITH p AS (SELECT DISTINCT ingest_date, order_id FROM shop_orders WHERE order_id IS NOT NULL),
+d AS (SELECT DISTINCT ingest_date FROM order_items),
+nx AS (SELECT d.ingest_date, (SELECT min(o.ingest_date) FROM shop_orders o WHERE o.ingest_date > d.ingest_date)
+              AS next_orders_date FROM d),
+orph AS (SELECT i.ingest_date, i.order_id FROM order_items i
+         LEFT JOIN p ON p.ingest_date = i.ingest_date AND p.order_id = i.order_id WHERE p.order_id IS NULL),
+c AS (SELECT orph.ingest_date, count(*) AS orphan_items,
+             count(*) FILTER (WHERE q.order_id IS NOT NULL) AS early_items
+      FROM orph JOIN nx ON nx.ingest_date = orph.ingest_date
+      LEFT JOIN p q ON q.ingest_date = nx.next_orders_date AND q.order_id = orph.order_id
+      GROUP BY orph.ingest_date)
+SELECT nx.ingest_date, coalesce(c.orphan_items, 0)::BIGINT AS orphan_items, nx.next_orders_date,
+       coalesce(c.early_items, 0)::BIGINT AS early_items,
+       CASE WHEN nx.next_orders_date IS NULL THEN NULL
+            ELSE coalesce(c.orphan_items, 0) - coalesce(c.early_items, 0) END::BIGINT AS still_orphan_items
+FROM nx LEFT JOIN c ON c.ingest_date = nx.ingest_date
+"""

@@ -193,6 +193,11 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return changes.order_status_transitions(_t(spark, folder, "shop_orders"))
 
 
+def early_orphan_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan item rows per date, and how many of their orders arrive in the next delivery."""
+    return changes.early_orphan_items(_t(spark, folder, "order_items"), _t(spark, folder, "shop_orders"))
+
+
 def seller_customer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines and revenue per seller state and customer state."""
     return places.seller_customer_state_flows(_t(spark, folder, "order_items"), _t(spark, folder, "shop_orders"),

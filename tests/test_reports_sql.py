@@ -45,6 +45,7 @@ CASES = [
     (jobs.seller_customer_state_flows, places.SELLER_CUSTOMER_STATE_FLOWS_SQL),
     (jobs.customer_city_variants, places.CUSTOMER_CITY_VARIANTS_SQL),
     (jobs.seller_city_variants, places.SELLER_CITY_VARIANTS_SQL),
+    (jobs.early_orphan_items, changes.EARLY_ORPHAN_ITEMS_SQL),
 ]
 
 

@@ -53,3 +53,21 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
                   .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions or 1)))
     return reader.load()
+
+
+def read_staged_jdbc(spark: SparkSession, url: str, table: str, user: str | None = None,
+                     password: str | None = None, key: str = "order_id", parts: int = 8,
+                     driver: str | None = None) -> DataFrame:
+    """Read a staged table keyed by lower-case hexadecimal ids in ``parts`` parallel ranges.
+
+    Each row lands in exactly one range (null keys in their own), so the
+    split never changes the rows; timestamps keep their wall-clock values.
+    """
+    props: dict[str, str] = {}
+    if user is not None:
+        props["user"] = user
+    if password is not None:
+        props["password"] = password
+    if driver:
+        props["driver"] = driver
+    return read_jdbc(spark, url, table, props, predicates=range_predicates(key, hex_boundaries(parts)))

@@ -30,3 +30,18 @@ def test_land_stage_and_daily_commands(spark, scratch, capsys):
     assert code == 1 and "customers\t2025-12-02\trejected\t2" in out
     assert read_staged(spark, f"{wh}/stg", CUSTOMERS).count() == 1
     assert read_staged(spark, f"{wh}/stg", ORDERS).count() == 1
+
+
+def test_core_and_as_of_commands_on_a_small_warehouse(spark, scratch, small_dir, capsys):
+    from tests.test_jobs_by_law import _sources
+
+    sources = _sources(spark, small_dir, f"{scratch}/src")
+    wh = f"{scratch}/wh"
+    for day in sorted(sources):
+        run(spark, ["daily", "--source", sources[day], "--warehouse", wh, "--date", str(day)])
+    capsys.readouterr()
+    assert run(spark, ["core", "--warehouse", wh]) == 0
+    out = capsys.readouterr().out
+    assert "fact_orders\t" in out and "dim_product\t" in out
+    assert run(spark, ["as-of", "--warehouse", wh, "--cutoff", "2025-12-01", "--output", f"{scratch}/as_of"]) == 0
+    assert "fact_orders\t" in capsys.readouterr().out

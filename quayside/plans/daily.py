@@ -85,7 +85,7 @@ def build_marts(spark: SparkSession, staged: dict[str, DataFrame], core_root: st
 
 
 def run_day(spark: SparkSession, source_dir: str, warehouse: str, day: date | str,
-            clock: LoadClock | None = None, parallel: int = 4) -> DayResult:
+            clock: LoadClock | None = None, parallel: int = 8) -> DayResult:
     """Land ``source_dir`` as the delivery of ``day`` and rebuild everything downstream."""
     when = date.fromisoformat(str(day))
     roots = layer_roots(warehouse)

@@ -1,0 +1 @@
+"""Jobs: staging, CORE rebuilds, marts, reports and the daily run."""

@@ -1,0 +1 @@
+"""Where data goes: all-or-nothing table writes and schema listings."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: running counts and staging as files land."""

@@ -30,12 +30,14 @@ def spark():
         shuffle_partitions=4,
         conf={
             "spark.quayside.warehouse.dir": os.path.join(work, "warehouse"),
-            "spark.checkpoint.dir": os.path.join(work, "checkpoints"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # keep a checkpoint folder named by the environment; only name one when none is set
+    if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
+        session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     yield session
     session.stop()
 

@@ -102,83 +102,103 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of the newest delivery per status (exact text), largest first."""
     return reports.orders_by_status(_t(spark, folder, "shop_orders"))
 
 
 def items_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery date: item rows, distinct orders with items, and items per order."""
     return reports.items_per_order(_t(spark, folder, "order_items"))
 
 
 def avg_delivery_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean purchase-to-delivery hours of the newest delivery's delivered orders."""
     return reports.avg_delivery_hours(_t(spark, folder, "shop_orders"))
 
 
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most recent purchases of the newest orders delivery."""
     return reports.latest_orders(_t(spark, folder, "shop_orders"))
 
 
 def late_delivery_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of delivered orders that arrived after their estimate, per purchase month."""
     return reports.late_delivery_rate_by_month(_t(spark, folder, "shop_orders"))
 
 
 def delivery_vs_estimate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, late ones and mean delivery days per customer state."""
     return reports.delivery_vs_estimate_by_state(_t(spark, folder, "shop_orders"), _t(spark, folder, "customers"))
 
 
 def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """People with two or more orders, resolving per-order customer ids to the person."""
     return reports.repeat_customers(_t(spark, folder, "shop_orders"), _t(spark, folder, "customers"))
 
 
 def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines, orders, revenue and freight per seller (one seller may hold many lines)."""
     return reports.seller_revenue(_t(spark, folder, "order_items"))
 
 
 def seller_shipping_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, shipped lines handed to the carrier after the shipping limit."""
     return reports.seller_shipping_sla(_t(spark, folder, "order_items"), _t(spark, folder, "shop_orders"))
 
 
 def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments, orders, value and mean installments per payment type."""
     return reports.payment_type_mix(_t(spark, folder, "order_payments"))
 
 
 def payment_mismatch_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payments do not add up to item prices plus freight."""
     return reports.payment_mismatch_orders(*_fact_inputs(spark, folder))
 
 
 def reconcile_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact totals against the totals of the child rows that have an order."""
     return reports.reconcile_fact_orders(*_fact_inputs(spark, folder))
 
 
 def review_answer_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per score and mean hours until the shop answered."""
     return reports.review_answer_hours(_t(spark, folder, "order_reviews"))
 
 
 def review_score_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean review score per product category of the reviewed orders' items."""
     return reports.review_score_by_category(_t(spark, folder, "order_reviews"), _t(spark, folder, "order_items"),
                                             _t(spark, folder, "products"))
 
 
 def untranslated_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Product categories without an English name in the newest lookup."""
     return reports.untranslated_categories(_t(spark, folder, "products"), _t(spark, folder, "category_translation"))
 
 
 def geolocation_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """One point per zip prefix: the mean of its reported coordinates."""
     return reports.geolocation_zip_centroids(_t(spark, folder, "geolocation"))
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Products added, removed or changed between the two newest deliveries."""
     return reports.snapshot_diff(_t(spark, folder, "products"))
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and an estimate of distinct people per delivery date (HyperLogLog)."""
     return reports.approx_distinct_buyers(_t(spark, folder, "customers"))
 
 
 def approx_delivery_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery hours."""
     return reports.approx_delivery_hours_quantiles(_t(spark, folder, "shop_orders"))
 
 
 def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers holding at least five percent of the newest lines, with approximate shares."""
     return reports.approx_top_sellers(_t(spark, folder, "order_items"))
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class FileInfo:
+    """One directory entry: full path, name, size in bytes, modification time (ms), folder flag."""
+
     path: str
     name: str
     length: int
@@ -44,16 +46,19 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists."""
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when the path is an existing folder."""
     fs = _fs(spark, path)
     p = _path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents (no error when it exists)."""
     _fs(spark, path).mkdirs(_path(spark, path))
 
 
@@ -101,6 +106,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None when it does not exist."""
     fs = _fs(spark, path)
     p = _path(spark, path)
     if not fs.exists(p):
@@ -135,6 +141,7 @@ def new_token() -> str:
 
 
 def join(*parts: str) -> str:
+    """Join path parts with single slashes (works for URIs too)."""
     head, *rest = parts
     out = head.rstrip("/")
     for part in rest:

@@ -49,6 +49,7 @@ class LoadClock:
 
 
 def load_clock(at: datetime | None = None) -> LoadClock:
+    """The clock of one load: now, or a fixed time (for replays and tests)."""
     if at is None:
         return LoadClock.now()
     return LoadClock(at.replace(tzinfo=None), at.date())

@@ -30,6 +30,7 @@ class KeyViolation(ValueError):
 
 
 def any_null(cols: list[str]) -> Column:
+    """True where any of the columns is null."""
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 

@@ -52,6 +52,7 @@ class MissingBatch(ValueError):
 
 
 def dimension_schema(table: CoreTable) -> T.StructType:
+    """Columns of a dimension: its source columns, plus key and audit columns when it has a surrogate key."""
     source = table.source.schema(with_batch=False)
     by_name = {f.name: f for f in source.fields}
     fields = [by_name[c] for c in table.columns]

@@ -43,6 +43,8 @@ CORE_SCHEMAS = {
 
 @dataclass
 class DayResult:
+    """What one day did: files landed, staging outcomes, CORE rows and errors."""
+
     day: date
     landed: list[tuple]
     staged: list[StageOutcome]
@@ -54,10 +56,12 @@ class DayResult:
 
 
 def layer_roots(warehouse: str) -> dict[str, str]:
+    """Folders of the four layers under a warehouse root."""
     return {layer: fs.join(warehouse, layer) for layer in ("raw", "stg", "core", "mart")}
 
 
 def staged_frames(spark: SparkSession, stg_root: str) -> dict[str, DataFrame]:
+    """Every staging table, keyed by its name."""
     return {s.name: read_staged(spark, stg_root, s) for s in STAGED}
 
 

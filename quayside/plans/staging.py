@@ -63,6 +63,8 @@ REPORT_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class StageOutcome:
+    """The result of loading one delivery: accepted or rejected, its rows, and why when rejected."""
+
     table_name: str
     ingest_date: date
     status: str
@@ -74,6 +76,7 @@ class StageOutcome:
 
 
 def is_data_error(error: BaseException) -> bool:
+    """True when a failure comes from the delivered data rather than from the cluster."""
     text = str(error)
     return any(m in text for m in DATA_ERROR_MARKERS)
 
@@ -86,6 +89,7 @@ def data_error_reason(error: BaseException, limit: int = 500) -> str:
 
 
 def table_root(stg_root: str, spec: TableSpec) -> str:
+    """Folder of one staging table."""
     return fs.join(stg_root, spec.name)
 
 

@@ -34,12 +34,15 @@ RETIRED = "_retired"
 
 @dataclass(frozen=True)
 class WriteResult:
+    """Where a write landed, how many rows it wrote, and its token."""
+
     path: str
     rows: int
     token: str
 
 
 def partition_dir(table_root: str, day: date | str, column: str = BATCH_COLUMN) -> str:
+    """Folder of one date of a date-partitioned table."""
     return fs.join(table_root, f"{column}={day}")
 
 

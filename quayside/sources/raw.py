@@ -50,10 +50,12 @@ class Delivery:
 
 
 def entity_root(raw_root: str, spec: TableSpec) -> str:
+    """RAW folder of one entity."""
     return fs.join(raw_root, spec.folder)
 
 
 def date_dir(raw_root: str, spec: TableSpec, day: date | str) -> str:
+    """RAW folder of one entity's delivery for one date."""
     return fs.join(entity_root(raw_root, spec), f"{BATCH_COLUMN}={day}")
 
 
@@ -75,6 +77,7 @@ def delivered_dates(spark: SparkSession, raw_root: str, spec: TableSpec) -> list
 
 
 def find_delivery(spark: SparkSession, raw_root: str, spec: TableSpec, day: date | str) -> Delivery:
+    """The delivered files of one entity for one date (none when nothing arrived)."""
     files = [f for f in fs.list_dir(spark, date_dir(raw_root, spec, day))
              if not f.is_dir and is_delivery_file(spec, f.name)]
     return Delivery(spec, date.fromisoformat(str(day)), tuple(files))

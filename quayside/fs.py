@@ -87,6 +87,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def copy_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one file byte for byte (through the calling process; for single small files)."""
+    jvm = _jvm(spark)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    ok = jvm.org.apache.hadoop.fs.FileUtil.copy(_fs(spark, src), _path(spark, src), _fs(spark, dst),
+                                              _path(spark, dst), False, True, conf)
+    if not ok:
+        raise OSError(f"could not copy {src} to {dst}")
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created during the current run."""
     fs = _fs(spark, path)

@@ -69,3 +69,18 @@ def test_landing_date_defaults_to_today(spark, scratch):
     src = _source(f"{scratch}/src", {CUSTOMERS.file_name: "a,b,c,d,e\nc1,u1,01037,x,SP\n"})
     rows = land_batch(spark, src, f"{scratch}/raw").collect()
     assert {r["ingest_date"] for r in rows} == {load_clock().batch_date}
+
+
+def test_malformed_file_lands_as_delivered_and_staging_rejects_it(spark, scratch):
+    from quayside.plans import staging
+
+    # made-up delivery with a line that has too few fields
+    text = "a,b,c,d,e\nc1,u1,01037,x,SP\nc2,u2,01038,y\n"
+    src = _source(f"{scratch}/src", {CUSTOMERS.file_name: text})
+    raw = f"{scratch}/raw"
+    rows = {r["entity"]: r for r in land_batch(spark, src, raw, date(2025, 12, 1)).collect()}
+    assert rows["customers"]["present"] and rows["customers"]["rows_cnt"] == 2
+    landed = os.path.join(raw, "customers", "ingest_date=2025-12-01", CUSTOMERS.file_name)
+    assert open(landed, newline="").read() == text
+    [outcome] = staging.stage_entity(spark, raw, f"{scratch}/stg", CUSTOMERS)
+    assert outcome.status == "rejected" and outcome.rows_cnt == 2

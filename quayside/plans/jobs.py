@@ -224,6 +224,12 @@ def seller_customer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
                                               _t(spark, folder, "customers"), _t(spark, folder, "sellers"))
 
 
+def delivery_sla_by_seller_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, late ones and the late rate per seller state and customer state."""
+    return places.delivery_sla_by_seller_state(_t(spark, folder, "order_items"), _t(spark, folder, "shop_orders"),
+                                               _t(spark, folder, "customers"), _t(spark, folder, "sellers"))
+
+
 def customer_city_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Customer city names spelled in several ways within a state."""
     return places.customer_city_variants(_t(spark, folder, "customers"))

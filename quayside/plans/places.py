@@ -114,3 +114,70 @@ FROM i LEFT JOIN s ON s.seller_id = i.seller_id LEFT JOIN o ON o.order_id = i.or
 LEFT JOIN c ON c.customer_id = o.customer_id
 GROUP BY 1, 2
 """
+
+
+def delivery_sla_by_seller_state(items: DataFrame, orders: DataFrame, customers: DataFrame,
+                                 sellers: DataFrame) -> DataFrame:
+    """Delivered orders, late ones and the late rate per (seller state, customer state) pair.
+
+    An order is delivered when one of its newest-delivery rows has both a
+    purchase and a customer delivery time, and late when such a row arrived
+    (calendar date) after a non-null estimated date.  It counts once for each
+    distinct state among the sellers of its item lines; states are resolved as
+    in :func:`seller_customer_state_flows`.  late_rate is rounded half away
+    from zero to four decimals.
+    """
+    from quayside.functions.numeric import rounded_ratio
+
+    orders_d, _ = latest_snapshot(orders)
+    estimate = F.col("order_estimated_delivery_date")
+    late_row = estimate.isNotNull() & (F.to_date("order_delivered_customer_date") > estimate)
+    delivered = (orders_d.where(F.col("order_id").isNotNull() & F.col("order_purchase_ts").isNotNull()
+                                & F.col("order_delivered_customer_date").isNotNull())
+                 .groupBy("order_id").agg(F.max(late_row).alias("late")))
+    order_customer = (orders_d.where(F.col("order_id").isNotNull()).groupBy("order_id")
+                      .agg(F.min("customer_id").alias("customer_id")))
+    items_d, _ = latest_snapshot(items)
+    seller_states = (latest_snapshot(sellers)[0].groupBy("seller_id")
+                     .agg(F.min("seller_state").alias("seller_state")))
+    customer_states = (latest_snapshot(customers)[0].groupBy("customer_id")
+                       .agg(F.min("customer_state").alias("customer_state")))
+    order_sellers = (items_d.where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
+                     .select("order_id", "seller_id").distinct()
+                     .join(seller_states, "seller_id", "left")
+                     .select("order_id", "seller_state").distinct())
+    joined = (order_sellers.join(delivered, "order_id", "inner")
+              .join(order_customer, "order_id", "left")
+              .join(customer_states, "customer_id", "left"))
+    per_pair = joined.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_cnt"), F.count_if(F.col("late")).alias("late_cnt"))
+    return per_pair.select(
+        "seller_state", "customer_state", F.col("delivered_cnt").cast("long"), F.col("late_cnt").cast("long"),
+        rounded_ratio(F.col("late_cnt"), F.col("delivered_cnt"), 4).cast("double").alias("late_rate"))
+
+
+DELIVERY_SLA_BY_SELLER_STATE_SQL = """
+WITH o AS (SELECT * FROM shop_orders WHERE ingest_date = (SELECT max(ingest_date) FROM shop_orders)),
+dl AS (SELECT order_id,
+              bool_or(order_estimated_delivery_date IS NOT NULL
+                      AND CAST(order_delivered_customer_date AS DATE) > order_estimated_delivery_date) AS late
+       FROM o WHERE order_id IS NOT NULL AND order_purchase_ts IS NOT NULL
+         AND order_delivered_customer_date IS NOT NULL GROUP BY order_id),
+oc AS (SELECT order_id, min(customer_id) AS customer_id FROM o WHERE order_id IS NOT NULL GROUP BY order_id),
+s AS (SELECT seller_id, min(seller_state) AS st FROM sellers
+      WHERE ingest_date = (SELECT max(ingest_date) FROM sellers) GROUP BY seller_id),
+c AS (SELECT customer_id, min(customer_state) AS st FROM customers
+      WHERE ingest_date = (SELECT max(ingest_date) FROM customers) GROUP BY customer_id),
+os AS (SELECT DISTINCT i.order_id, s.st AS seller_state FROM order_items i LEFT JOIN s ON s.seller_id = i.seller_id
+       WHERE i.ingest_date = (SELECT max(ingest_date) FROM order_items)
+         AND i.seller_id IS NOT NULL AND i.order_id IS NOT NULL),
+g AS (SELECT os.seller_state, c.st AS customer_state, count(*)::BIGINT AS delivered_cnt,
+             count(*) FILTER (WHERE dl.late)::BIGINT AS late_cnt
+      FROM os JOIN dl ON dl.order_id = os.order_id LEFT JOIN oc ON oc.order_id = os.order_id
+      LEFT JOIN c ON c.customer_id = oc.customer_id
+      GROUP BY 1, 2)
+SELECT seller_state, customer_state, delivered_cnt, late_cnt,
+       (sign(late_cnt) * ((20000 * abs(late_cnt) + delivered_cnt) // (2 * delivered_cnt)) / 10000.0)::DOUBLE
+         AS late_rate
+FROM g
+"""

@@ -46,6 +46,7 @@ CASES = [
     (jobs.customer_city_variants, places.CUSTOMER_CITY_VARIANTS_SQL),
     (jobs.seller_city_variants, places.SELLER_CITY_VARIANTS_SQL),
     (jobs.early_orphan_items, changes.EARLY_ORPHAN_ITEMS_SQL),
+    (jobs.delivery_sla_by_seller_state, places.DELIVERY_SLA_BY_SELLER_STATE_SQL),
 ]
 
 

@@ -106,6 +106,7 @@ CASES = [
     (jobs.orphan_items, jobs.ORPHAN_ITEMS_SQL),
     (jobs.reconcile_fact_orders, reports.RECONCILE_FACT_ORDERS_SQL),
     (jobs.seller_customer_state_flows, places.SELLER_CUSTOMER_STATE_FLOWS_SQL),
+    (jobs.delivery_sla_by_seller_state, places.DELIVERY_SLA_BY_SELLER_STATE_SQL),
 ]
 
 

@@ -1,4 +1,4 @@
-"""Writes survive failed task attempts: retried tasks never duplicate or lose rows.
+"""Jobs survive failed task attempts: retried tasks never duplicate, lose or renumber rows.
 
 Runs in its own Spark process, because task retries in local mode are set
 when the context starts (``local[N,F]``).
@@ -40,10 +40,14 @@ SCRIPT = textwrap.dedent('''
                                                  T.StructField("v", T.LongType()),
                                                  T.StructField("ingest_date", T.DateType())]))
     print("ROWS", result.rows, back.count(), back.select("k").distinct().count())
+
+    from quayside.operators.keys import surrogate_key
+    keys = sorted(r[0] for r in surrogate_key(rows, ["k"], "sk", 3).select("sk").collect())
+    print("DENSE", keys == list(range(1, 1001)))
 ''')
 
 
-def test_write_survives_failed_attempts():
+def test_writes_and_numbering_survive_failed_attempts():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     script = os.path.join(work, "retry.py")
     with open(script, "w") as f:
@@ -55,3 +59,4 @@ def test_write_survives_failed_attempts():
     lines = [line for line in out.stdout.splitlines() if line.startswith("ROWS")]
     assert lines, out.stderr[-2000:]
     assert lines[0].split()[1:] == ["1000", "1000", "1000"]
+    assert "DENSE True" in out.stdout, out.stderr[-2000:]

@@ -84,3 +84,14 @@ def test_malformed_file_lands_as_delivered_and_staging_rejects_it(spark, scratch
     assert open(landed, newline="").read() == text
     [outcome] = staging.stage_entity(spark, raw, f"{scratch}/stg", CUSTOMERS)
     assert outcome.status == "rejected" and outcome.rows_cnt == 2
+
+
+def test_manifest_lists_dates_of_folders_without_expected_files(spark, scratch):
+    os.makedirs(f"{scratch}/raw/orders/ingest_date=2025-12-01")
+    os.makedirs(f"{scratch}/raw/customers")
+    with open(f"{scratch}/raw/orders/ingest_date=2025-12-01/notes.txt", "w") as f:
+        f.write("not a delivery")
+    rows = batch_manifest(spark, f"{scratch}/raw").collect()
+    assert len(rows) == len(LANDED) and not any(r["present"] for r in rows)
+    assert {r["ingest_date"] for r in rows} == {date(2025, 12, 1)}
+    assert batch_manifest(spark, f"{scratch}/nothing-here").count() == 0

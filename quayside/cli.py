@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from quayside import fs
 from quayside.plans import daily, staging
+from quayside.functions.timing import load_clock
 from quayside.plans.core import rebuild_as_of, rebuild_core
 from quayside.session import build_session
 from quayside.sources.landing import land_batch_outcomes
@@ -52,7 +53,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
     args = _parser().parse_args(argv)
     roots = daily.layer_roots(args.warehouse)
     if args.command == "daily":
-        day = args.date or date.today()
+        day = args.date or load_clock().batch_date
         result = daily.run_day(spark, args.source, args.warehouse, day)
         for o in result.staged:
             print(f"{o.table_name}\t{o.ingest_date}\t{o.status}\t{o.rows_cnt}\t{o.reason}")

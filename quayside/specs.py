@@ -60,6 +60,22 @@ class TableSpec:
         return T.StructType([T.StructField(c, T.StringType(), True) for c, _ in self.columns])
 
 
+# File names of one delivery and the RAW folder each one lands in, as the
+# marketplace's exports name them.
+DELIVERY_FILES = {
+    "olist_orders_dataset.csv": "orders",
+    "olist_order_items_dataset.csv": "order_items",
+    "olist_customers_dataset.csv": "customers",
+    "olist_order_payments_dataset.csv": "payments",
+    "olist_order_reviews_dataset.csv": "reviews",
+    "olist_products_dataset.csv": "products",
+    "olist_sellers_dataset.csv": "sellers",
+    "olist_geolocation_dataset.csv": "geolocation",
+    "product_category_name_translation.csv": "category_translation",
+}
+
+FILE_OF_FOLDER = {folder: file_name for file_name, folder in DELIVERY_FILES.items()}
+
 _S = T.StringType()
 _I = T.IntegerType()
 _TS = T.TimestampNTZType()
@@ -69,7 +85,7 @@ _F = T.DoubleType()
 ORDERS = TableSpec(
     name="orders",
     folder="orders",
-    file_name="olist_orders_dataset.csv",
+    file_name=FILE_OF_FOLDER["orders"],
     columns=(
         ("order_id", _S),
         ("customer_id", _S),
@@ -88,7 +104,7 @@ ORDERS = TableSpec(
 ORDER_ITEMS = TableSpec(
     name="order_items",
     folder="order_items",
-    file_name="olist_order_items_dataset.csv",
+    file_name=FILE_OF_FOLDER["order_items"],
     columns=(
         ("order_id", _S),
         ("order_item_id", _I),
@@ -106,7 +122,7 @@ ORDER_ITEMS = TableSpec(
 ORDER_PAYMENTS = TableSpec(
     name="order_payments",
     folder="payments",
-    file_name="olist_order_payments_dataset.csv",
+    file_name=FILE_OF_FOLDER["payments"],
     columns=(
         ("order_id", _S),
         ("payment_sequential", _I),
@@ -122,7 +138,7 @@ ORDER_PAYMENTS = TableSpec(
 CUSTOMERS = TableSpec(
     name="customers",
     folder="customers",
-    file_name="olist_customers_dataset.csv",
+    file_name=FILE_OF_FOLDER["customers"],
     columns=(
         ("customer_id", _S),
         ("customer_unique_id", _S),
@@ -138,7 +154,7 @@ CUSTOMERS = TableSpec(
 PRODUCTS = TableSpec(
     name="products",
     folder="products",
-    file_name="olist_products_dataset.csv",
+    file_name=FILE_OF_FOLDER["products"],
     columns=(
         ("product_id", _S),
         ("product_category_name", _S),
@@ -158,7 +174,7 @@ PRODUCTS = TableSpec(
 SELLERS = TableSpec(
     name="sellers",
     folder="sellers",
-    file_name="olist_sellers_dataset.csv",
+    file_name=FILE_OF_FOLDER["sellers"],
     columns=(
         ("seller_id", _S),
         ("seller_zip_code_prefix", _S),
@@ -173,7 +189,7 @@ SELLERS = TableSpec(
 CATEGORY_TRANSLATION = TableSpec(
     name="product_category_name_translation",
     folder="category_translation",
-    file_name="product_category_name_translation.csv",
+    file_name=FILE_OF_FOLDER["category_translation"],
     columns=(
         ("product_category_name", _S),
         ("product_category_name_english", _S),
@@ -186,7 +202,7 @@ CATEGORY_TRANSLATION = TableSpec(
 ORDER_REVIEWS = TableSpec(
     name="order_reviews",
     folder="reviews",
-    file_name="olist_order_reviews_dataset.csv",
+    file_name=FILE_OF_FOLDER["reviews"],
     columns=(
         ("review_id", _S),
         ("order_id", _S),
@@ -207,7 +223,7 @@ ORDER_REVIEWS = TableSpec(
 GEOLOCATION = TableSpec(
     name="geolocation",
     folder="geolocation",
-    file_name="olist_geolocation_dataset.csv",
+    file_name=FILE_OF_FOLDER["geolocation"],
     columns=(
         ("geolocation_zip_code_prefix", _S),
         ("geolocation_lat", _F),

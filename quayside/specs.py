@@ -76,6 +76,18 @@ DELIVERY_FILES = {
 
 FILE_OF_FOLDER = {folder: file_name for file_name, folder in DELIVERY_FILES.items()}
 
+# Labels of the staging row-count report, by staging table.
+ROW_COUNT_LABELS = {
+    "orders": "orders",
+    "order_items": "order_items",
+    "customers": "customers",
+    "order_payments": "order_payments",
+    "products": "products",
+    "sellers": "sellers",
+    "order_reviews": "reviews",
+    "product_category_name_translation": "product_category_name_translation",
+}
+
 _S = T.StringType()
 _I = T.IntegerType()
 _TS = T.TimestampNTZType()
@@ -98,7 +110,7 @@ ORDERS = TableSpec(
     ),
     key=("order_id",),
     delivered="shop_orders",
-    label="orders",
+    label=ROW_COUNT_LABELS["orders"],
 )
 
 ORDER_ITEMS = TableSpec(
@@ -116,7 +128,7 @@ ORDER_ITEMS = TableSpec(
     ),
     key=("order_id", "order_item_id"),
     delivered="order_items",
-    label="order_items",
+    label=ROW_COUNT_LABELS["order_items"],
 )
 
 ORDER_PAYMENTS = TableSpec(
@@ -132,7 +144,7 @@ ORDER_PAYMENTS = TableSpec(
     ),
     key=("order_id", "payment_sequential"),
     delivered="order_payments",
-    label="order_payments",
+    label=ROW_COUNT_LABELS["order_payments"],
 )
 
 CUSTOMERS = TableSpec(
@@ -148,7 +160,7 @@ CUSTOMERS = TableSpec(
     ),
     key=("customer_id",),
     delivered="customers",
-    label="customers",
+    label=ROW_COUNT_LABELS["customers"],
 )
 
 PRODUCTS = TableSpec(
@@ -168,7 +180,7 @@ PRODUCTS = TableSpec(
     ),
     key=("product_id",),
     delivered="products",
-    label="products",
+    label=ROW_COUNT_LABELS["products"],
 )
 
 SELLERS = TableSpec(
@@ -183,7 +195,7 @@ SELLERS = TableSpec(
     ),
     key=("seller_id",),
     delivered="sellers",
-    label="sellers",
+    label=ROW_COUNT_LABELS["sellers"],
 )
 
 CATEGORY_TRANSLATION = TableSpec(
@@ -196,7 +208,7 @@ CATEGORY_TRANSLATION = TableSpec(
     ),
     key=("product_category_name",),
     delivered="category_translation",
-    label="product_category_name_translation",
+    label=ROW_COUNT_LABELS["product_category_name_translation"],
 )
 
 ORDER_REVIEWS = TableSpec(
@@ -214,7 +226,7 @@ ORDER_REVIEWS = TableSpec(
     ),
     key=("review_id", "order_id"),
     delivered="order_reviews",
-    label="reviews",
+    label=ROW_COUNT_LABELS["order_reviews"],
 )
 
 # Geolocation is landed with the other files but has no business key: a zip

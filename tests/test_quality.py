@@ -60,3 +60,18 @@ def test_sorted_report_orders_nulls_like_a_sql_report(spark):
     df = spark.createDataFrame([("b", 2), (None, 5), ("a", 5), ("c", None)], "s string, n int")
     got = [tuple(r) for r in sorted_report(df, [("n", True), "s"]).collect()]
     assert got == [("c", None), ("a", 5), (None, 5), ("b", 2)]
+
+
+def test_rows_per_batch_counts_each_date_in_order(spark):
+    from quayside.operators.batches import rows_per_batch
+
+    df = spark.createDataFrame([("a", D2), ("a", D2), ("b", D1), ("c", D3)], "k string, ingest_date date")
+    assert [tuple(r) for r in rows_per_batch(df).collect()] == [(D1, 1), (D2, 2), (D3, 1)]
+
+
+def test_absent_table_reads_as_empty_with_its_schema(spark, scratch):
+    from quayside.sinks.tables import read_table
+    from quayside.specs import ORDERS
+
+    df = read_table(spark, f"{scratch}/never-written", ORDERS.schema())
+    assert df.count() == 0 and df.schema == ORDERS.schema()

@@ -85,8 +85,9 @@ def run(spark: SparkSession, argv: list[str]) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     """Build a session with the recommended settings and run one command."""
-    spark = build_session(app_name="quayside")
-    return run(spark, sys.argv[1:] if argv is None else argv)
+    args = sys.argv[1:] if argv is None else argv
+    _parser().parse_args(args)  # usage errors and --help exit before any session starts
+    return run(build_session(app_name="quayside"), args)
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, decontamination, quality, simhash_dedup
+from quayside.llm import bpe, decontamination, line_dedup, quality, simhash_dedup
 from quayside.llm.tables import materialize, read_table
 
 
@@ -19,6 +19,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return quality.score(docs, scorer).where(F.col("score") >= quality.ACCEPTED).drop("score")
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Remove lines that an earlier document or line has; documents stay, with what is left of them."""
+    out = line_dedup.remove_repeated_lines(docs).drop("n_lines_removed")
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near duplicates."""
     groups = simhash_dedup.near_duplicate_groups(docs)
@@ -41,6 +47,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality classifier", keep_good_text),
+    ("line dedup", drop_repeated_lines),
     ("SimHash near-dedup", keep_one_near_duplicate),
     ("benchmark decontamination", drop_contaminated),
     ("BPE encoding and decoding", tokenize),

@@ -89,8 +89,7 @@ def each_text(rows: DataFrame, work: Callable[[dict], Iterator[tuple] | list[tup
         waiting: list[tuple] = []
         size = 0
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
+            for row in batch.to_pylist():
                 body = unpack(row["body"])
                 waiting.extend(work(row | {"body": body}))
                 size += len(body)

@@ -193,11 +193,13 @@ def _repeated(rows: DataFrame, column: str) -> DataFrame:
 
 def _kept_rows(row: dict) -> list[tuple]:
     size = len(row["body"])
-    change = np.zeros(size + 1, np.int64)
     if row["copies"] is None or row["copies"] > 1:
         runs = [(0, size - WINDOW + 1)] if size >= WINDOW else []
     else:
         runs = [(r["start"], r["windows"]) for r in row["runs"] or []]
+    if not runs:
+        return [([row["doc_id"]], [size], [0], [0], [row["body"]])]
+    change = np.zeros(size + 1, np.int64)
     for start, windows in runs:
         change[start] += 1
         change[start + windows + WINDOW - 1] -= 1

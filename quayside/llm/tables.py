@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,10 +22,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later jobs neither recompute it nor depend on any single executor.  The
     result also carries no partitioning, so a join on it shuffles both sides
-    and adaptive execution can split a hot key.
+    and adaptive execution can split a hot key.  Spark deletes the shuffle files
+    of finished steps when the driver collects its garbage; asking for that here
+    keeps the disk free for the next step.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    stored = df.checkpoint(eager=True)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return stored
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:

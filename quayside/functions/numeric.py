@@ -51,3 +51,11 @@ def checked_decimal(c: Column | str, precision: int = 12, scale: int = 2, label:
         F.raise_error(F.concat(F.lit(f"QUAYSIDE_OVERFLOW: {label} exceeds decimal({precision},{scale}): "),
                                col.cast("string"))),
     ).otherwise(col).cast(f"decimal({precision},{scale})")
+
+
+def fits_decimal(c: Column | str, precision: int = 12, scale: int = 2, label: str = "value") -> Column:
+    """A predicate that is true for every value that fits decimal(precision, scale) and fails the job for others."""
+    col = _as_col(c)
+    limit = F.lit(10 ** (precision - scale)).cast(f"decimal({precision + 1},0)")
+    message = F.concat(F.lit(f"QUAYSIDE_OVERFLOW: {label} exceeds decimal({precision},{scale}): "), col.cast("string"))
+    return F.when(F.abs(col) >= limit, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))

@@ -39,12 +39,12 @@ class LoadClock:
 
     @classmethod
     def now(cls) -> "LoadClock":
-        t = datetime.now(timezone.utc).replace(microsecond=0)
+        t = datetime.now(timezone.utc)
         return cls(t.replace(tzinfo=None), t.date())
 
     def load_time_col(self) -> Column:
         """The load time as a ``timestamp`` literal, equal on every row."""
-        instant = self.load_time.strftime("%Y-%m-%dT%H:%M:%S") + "Z"
+        instant = self.load_time.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z"
         return F.lit(instant).cast("timestamp")
 
 

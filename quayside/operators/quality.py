@@ -89,9 +89,8 @@ def orphan_counts(child: DataFrame, child_column: str, parent: DataFrame, parent
     Every batch present in the child appears, with 0 when nothing is orphaned.
     """
     kids = child.select(F.col(child_column).alias("_v"), F.col(batch).alias("_d"))
-    if not null_is_orphan:
-        kids = kids.where(F.col("_v").isNotNull())
-    per_value = kids.groupBy("_d", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counted = F.lit(1) if null_is_orphan else F.col("_v")
+    per_value = kids.groupBy("_d", "_v").agg(F.count(counted).alias("_n"))
     # same column order as the child side, so both sides share one hash partitioning
     parents = (parent.select(F.col(batch).alias("_d"), F.col(parent_column).alias("_v"))
                .where(F.col("_v").isNotNull()).distinct().withColumn("_hit", F.lit(True)))

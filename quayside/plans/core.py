@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside import fs
-from quayside.functions.numeric import checked_decimal
+from quayside.functions.numeric import checked_decimal, fits_decimal
 from quayside.functions.timing import LoadClock, load_clock
 from quayside.operators.batches import audit_projection, filter_as_of, filter_batch, latest_snapshot, max_batch_date
 from quayside.operators.keys import surrogate_key
 from quayside.operators.quality import check_key
 from quayside.plans.parallel import DEFAULT_WORKERS, run_all
 from quayside.session import default_parallelism
-from quayside.sinks.tables import read_table, truncate_reload
+from quayside.sinks.tables import finish_swap, read_table, truncate_reload
 from quayside.specs import (
     BATCH_COLUMN,
     DIM_CUSTOMERS,
@@ -115,6 +115,8 @@ def ensure_core_tables(spark: SparkSession, core_root: str, database: str | None
 
     With ``database`` each table is also registered as ``<database>.<name>``.
     """
+    for name in core_schemas():
+        finish_swap(spark, fs.join(core_root, name))
     missing = {name: schema for name, schema in core_schemas().items()
                if not fs.exists(spark, fs.join(core_root, name))}
     created = run_all({name: (lambda n=name, sc=schema: truncate_reload(
@@ -185,6 +187,9 @@ def build_fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
               .join(_items_rollup(items_d), "order_id", "left")
               .join(_payments_rollup(payments_d), "order_id", "left"))
     zero = F.lit(0).cast("decimal(22,2)")
+    for column in ("_gross", "_freight", "_paid"):
+        # a predicate, not only a column: a report that does not use the column must fail too
+        joined = joined.where(fits_decimal(F.coalesce(F.col(column), zero), label=column[1:]))
     return joined.select(
         "order_id",
         "customer_id",
@@ -253,8 +258,7 @@ def rebuild_core(spark: SparkSession, staged: dict[str, DataFrame], core_root: s
     tasks["fact_orders"] = fact_task
     results = run_all(tasks, workers)
     rows = {n: r for n, r in results.items() if not isinstance(r, BaseException)}
-    errors = {n: (str(r).splitlines()[0] if str(r) else type(r).__name__)
-              for n, r in results.items() if isinstance(r, BaseException)}
+    errors = {n: str(r) or type(r).__name__ for n, r in results.items() if isinstance(r, BaseException)}
     return CoreResult(rows, errors)
 
 
@@ -268,8 +272,8 @@ def rebuild_as_of(spark: SparkSession, staged: dict[str, DataFrame], as_of_root:
     first batch gives empty tables with full schemas.
     """
     result = rebuild_core(spark, staged, as_of_root, clock, cutoff, days=days)
-    if "fact_orders" in result.errors:
-        raise RuntimeError(f"as-of fact could not be rebuilt: {result.errors['fact_orders']}")
+    if result.errors:
+        raise RuntimeError("; ".join(f"as-of {name} could not be rebuilt: {error}" for name, error in sorted(result.errors.items())))
     return read_table(spark, fs.join(as_of_root, "fact_orders"), FACT_SCHEMA)
 
 

@@ -11,6 +11,7 @@ Warehouse layout under ``warehouse``: ``raw/``, ``stg/``, ``core/``, ``mart/``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ CORE_SCHEMAS = {
     "fact_orders": FACT_SCHEMA,
 }
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class DayResult:
@@ -106,7 +109,7 @@ def run_day(spark: SparkSession, source_dir: str, warehouse: str, day: date | st
                              for name, frame in build_marts(spark, staged, roots["core"], days).items()}, parallel)
     failed = {n: e for n, e in marts_written.items() if isinstance(e, BaseException)}
     if failed:
-        core.errors.update({f"mart.{n}": str(e).splitlines()[0] for n, e in failed.items()})
+        core.errors.update({f"mart.{n}": str(e) or type(e).__name__ for n, e in failed.items()})
     return DayResult(when, landed, outcomes, core)
 
 
@@ -135,5 +138,6 @@ def daily_warehouse_run(spark: SparkSession, sources: dict[date, str], warehouse
                         clock: LoadClock | None = None) -> DataFrame:
     """Run the given days in ascending order; returns the row count of every written table."""
     for day in sorted(sources):
-        run_day(spark, sources[day], warehouse, day, clock)
+        for name, error in sorted(run_day(spark, sources[day], warehouse, day, clock).core.errors.items()):
+            log.warning("%s was not rebuilt on %s and keeps its earlier rows: %s", name, day, error)
     return table_counts(spark, warehouse)

@@ -352,11 +352,11 @@ GROUP BY i.ingest_date
 
 def _orphan_sql(ref) -> str:
     child, parent = ref.child.delivered, ref.parent.delivered
-    where = "" if ref.null_is_orphan else f"WHERE c.{ref.child_column} IS NOT NULL"
+    known = "" if ref.null_is_orphan else f"AND c.{ref.child_column} IS NOT NULL"
     return (f"SELECT '{child}' AS child_table, '{ref.child_column}' AS child_column, '{parent}' AS parent_table, "
-            f"c.ingest_date, count(*) FILTER (WHERE p.v IS NULL)::BIGINT AS orphan_rows "
+            f"c.ingest_date, count(*) FILTER (WHERE p.v IS NULL {known})::BIGINT AS orphan_rows "
             f"FROM {child} c LEFT JOIN (SELECT DISTINCT {ref.parent_column} AS v, ingest_date FROM {parent}) p "
-            f"ON p.v = c.{ref.child_column} AND p.ingest_date = c.ingest_date {where} GROUP BY c.ingest_date")
+            f"ON p.v = c.{ref.child_column} AND p.ingest_date = c.ingest_date GROUP BY c.ingest_date")
 
 
 ORPHAN_REPORT_SQL = "\nUNION ALL\n".join(_orphan_sql(r) for r in REFERENCES)

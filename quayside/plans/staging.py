@@ -81,11 +81,11 @@ def is_data_error(error: BaseException) -> bool:
     return any(m in text for m in DATA_ERROR_MARKERS)
 
 
-def data_error_reason(error: BaseException, limit: int = 500) -> str:
+def data_error_reason(error: BaseException) -> str:
     """The line of an error that says what was wrong with the data."""
     lines = [line.strip() for line in str(error).splitlines() if line.strip()]
     marked = [line for line in lines if any(m in line for m in DATA_ERROR_MARKERS)]
-    return (marked or lines or ["bad value"])[0][:limit]
+    return (marked or lines or ["bad value"])[0]
 
 
 def table_root(stg_root: str, spec: TableSpec) -> str:

@@ -9,6 +9,8 @@ cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -61,14 +63,17 @@ def warehouse_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     base = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return base.rstrip("/") + "/quayside"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
+    """The cluster's shared checkpoint folder; raises when none is configured.
+
+    A local session without one gets a temporary folder.
+    """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="run-")  # executors are threads of this process
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
     if not spark.sparkContext.getCheckpointDir():

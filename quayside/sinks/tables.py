@@ -60,6 +60,33 @@ def swap_in(spark: SparkSession, new_dir: str, target: str, retire_to: str) -> N
         raise
 
 
+def finish_swap(spark: SparkSession, table_path: str) -> bool:
+    """Complete a whole-table swap that stopped between its two renames; True if there was one.
+
+    Only a complete write is ever swapped, so a missing table with both its
+    old and its new content of the same write aside is waiting for the new one.
+    """
+    parent, name = table_path.rstrip("/").rsplit("/", 1)
+    return _finish(spark, table_path, fs.join(parent, PENDING), fs.join(parent, RETIRED), name + "-", "")
+
+
+def finish_date_swap(spark: SparkSession, table_root: str, day: date | str, column: str = BATCH_COLUMN) -> bool:
+    """The same for one date of a date-partitioned table; a date emptied on purpose stays empty."""
+    return _finish(spark, partition_dir(table_root, day, column), fs.join(table_root, PENDING), fs.join(table_root, RETIRED), "",
+                   f"{column}={day}")
+
+
+def _finish(spark: SparkSession, target: str, pending: str, retired: str, prefix: str, inner: str) -> bool:
+    if fs.exists(spark, target):
+        return False
+    for entry in reversed(fs.list_dir(spark, pending)):
+        old = fs.join(retired, entry.name, inner) if inner else fs.join(retired, entry.name)
+        if entry.name.startswith(prefix) and fs.exists(spark, old):
+            fs.rename(spark, entry.path, target)
+            return True
+    return False
+
+
 def retire(spark: SparkSession, target: str, retire_to: str) -> bool:
     """Move ``target`` out of the table; False when it did not exist."""
     if not fs.exists(spark, target):
@@ -123,6 +150,7 @@ def replace_by_date(
     else:
         rows = stamp_batch(rows, day_str, batch=column)
     rows = _conform(rows, schema)
+    finish_date_swap(spark, table_root, day_str, column)
     token = fs.new_token()
     pending = fs.join(table_root, PENDING, token)
     target = partition_dir(table_root, day_str, column)
@@ -138,8 +166,8 @@ def replace_by_date(
                 violation.rows = n
                 raise violation
         if n == 0:
-            retire(spark, target, retired)
             fs.delete_own(spark, pending)
+            retire(spark, target, retired)
         else:
             swap_in(spark, pending, target, retired)
     except Exception:
@@ -167,6 +195,7 @@ def truncate_reload(
     callers that wrote that content themselves in the same run).
     """
     rows = _conform(rows, schema)
+    finish_swap(spark, table_path)
     parent, name = table_path.rstrip("/").rsplit("/", 1)
     token = fs.new_token()
     pending = fs.join(parent, PENDING, f"{name}-{token}")

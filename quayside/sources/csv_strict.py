@@ -6,8 +6,8 @@ read as text and cast to the declared types.  Options that keep text exact:
 * ``escape='"'``: a doubled quote inside a quoted field is one quote, and a
   backslash is ordinary text (Spark's default escape is the backslash);
 * ``multiLine``: quoted fields may contain LF and CR-LF line breaks;
-* ``nullValue`` set to a character that cannot occur, so an empty unquoted
-  field is null while ``""`` stays an empty string;
+* ``nullValue`` set to a long random text made for each read, so an empty
+  unquoted field is null while every delivered text stays as it is;
 * no whitespace trimming; ``FAILFAST`` so a line with too few or too many
   fields fails the read.
 
@@ -18,6 +18,7 @@ field of every line is parsed and checked.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,14 +30,11 @@ from quayside import fs
 from quayside.functions.casts import BAD_VALUE, invalid_text, strict_cast
 from quayside.specs import BATCH_COLUMN, TableSpec
 
-NULL_SENTINEL = "\u0001"
-
 READ_OPTIONS = {
     "header": "true",
     "mode": "FAILFAST",
     "escape": '"',
     "quote": '"',
-    "nullValue": NULL_SENTINEL,
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -60,8 +58,11 @@ def line_separator(spark: SparkSession, path: str) -> str:
     delivered (with detection left to the parser, CR-LF inside quotes would be
     rewritten as LF in a CR-LF file).
     """
-    head = fs.read_head(spark, path)
-    cut = head.find(b"\n")
+    limit = 1 << 16
+    head = fs.read_head(spark, path, limit)
+    while (cut := head.find(b"\n")) < 0 and len(head) == limit:
+        limit *= 4
+        head = fs.read_head(spark, path, limit)
     return "\r\n" if cut > 0 and head[cut - 1:cut] == b"\r" else "\n"
 
 
@@ -84,7 +85,7 @@ def read_csv_text(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
         groups.setdefault(sep, []).append(p)
     frames = []
     for sep, group in sorted(groups.items()) or [("\n", paths)]:
-        reader = spark.read.schema(spec.text_schema()).options(**READ_OPTIONS)
+        reader = spark.read.schema(spec.text_schema()).options(**READ_OPTIONS).option("nullValue", f"null-{uuid.uuid4().hex}")
         reader = reader.option("multiLine", str(spec.multiline).lower()).option("mode", mode).option("lineSep", sep)
         if base_path:
             reader = reader.option("basePath", base_path)

@@ -34,9 +34,10 @@ def range_predicates(column: str, boundaries: list[str]) -> list[str]:
 
 def hex_boundaries(parts: int) -> list[str]:
     """Split points that cut lower-case hexadecimal ids into about ``parts`` ranges."""
-    parts = max(1, min(parts, 256))
-    step = 256 / parts
-    return [f"{int(round(i * step)):02x}" for i in range(1, parts)]
+    digits = 2
+    while 16 ** digits < parts:
+        digits += 1
+    return [f"{round(i * 16 ** digits / parts):0{digits}x}" for i in range(1, max(1, parts))]
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,

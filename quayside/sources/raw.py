@@ -78,9 +78,13 @@ def delivered_dates(spark: SparkSession, raw_root: str, spec: TableSpec) -> list
 
 def find_delivery(spark: SparkSession, raw_root: str, spec: TableSpec, day: date | str) -> Delivery:
     """The delivered files of one entity for one date (none when nothing arrived)."""
-    files = [f for f in fs.list_dir(spark, date_dir(raw_root, spec, day))
-             if not f.is_dir and is_delivery_file(spec, f.name)]
-    return Delivery(spec, date.fromisoformat(str(day)), tuple(files))
+    return Delivery(spec, date.fromisoformat(str(day)), tuple(delivery_files(spark, date_dir(raw_root, spec, day), spec)))
+
+
+def delivery_files(spark: SparkSession, folder: str, spec: TableSpec) -> list[fs.FileInfo]:
+    """The expected file of an entity in a folder or, without it, the parts it was split into."""
+    files = [f for f in fs.list_dir(spark, folder) if not f.is_dir and is_delivery_file(spec, f.name)]
+    return [f for f in files if f.name == spec.file_name] or files
 
 
 def scan_raw_batch(spark: SparkSession, raw_root: str, spec: TableSpec, day: date | str) -> DataFrame:
@@ -182,6 +186,7 @@ def batch_manifest(spark: SparkSession, raw_root: str, specs: tuple[TableSpec, .
             wanted = cond if wanted is None else wanted | cond
         found = (parsed.where(wanted)
                  .groupBy("entity", F.col("day").cast("date").alias("ingest_date"))
-                 .agg(F.sum("length").cast("long").alias("bytes")))
+                 .agg(F.coalesce(F.sum(F.when(~F.col("file").rlike(r"-part-\d+\.csv$"), F.col("length"))), F.sum("length"))
+                      .cast("long").alias("bytes")))
     joined = grid.join(found, ["entity", "ingest_date"], "left")
     return joined.select("entity", "ingest_date", F.col("bytes").isNotNull().alias("present"), "bytes")

@@ -5,7 +5,7 @@ read as text and cast to the declared types.  Options that keep text exact:
 
 * ``escape='"'``: a doubled quote inside a quoted field is one quote, and a
   backslash is ordinary text (Spark's default escape is the backslash);
-* ``multiLine``: quoted fields may contain LF and CR-LF line breaks;
+* quoted fields may contain LF and CR-LF line breaks;
 * ``nullValue`` set to a long random text made for each read, so an empty
   unquoted field is null while every delivered text stays as it is;
 * no whitespace trimming; ``FAILFAST`` so a line with too few or too many
@@ -14,6 +14,12 @@ read as text and cast to the declared types.  Options that keep text exact:
 Parsing validates only the columns a query requires, so the frame returned
 here carries a filter over every column: whatever is selected later, every
 field of every line is parsed and checked.
+
+Large files are read by many tasks.  Where no quoted field spans lines, Spark's
+reader splits the file by itself.  Otherwise the lines are read in parallel and
+numbered by the quotes before them: a line with an odd number of quotes opens
+or closes a field that spans lines, so the lines from one such line to the next
+are put together again before they are parsed.
 """
 
 from __future__ import annotations
@@ -21,9 +27,8 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from quayside import fs
@@ -66,6 +71,50 @@ def line_separator(spark: SparkSession, path: str) -> str:
     return "\r\n" if cut > 0 and head[cut - 1:cut] == b"\r" else "\n"
 
 
+def _lines(spark: SparkSession, paths: list[str], separator: str, base_path: str | None) -> DataFrame:
+    """Lines of files with their place (file, block of the file, order in the block) and whether their quotes are odd."""
+    reader = spark.read.option("lineSep", separator)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return reader.text(paths).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"), (quotes % 2).alias("_odd"))
+
+
+def _records(lines: DataFrame, separator: str, strict: bool) -> DataFrame:
+    """Records of files (column ``value``, header left out) whose quoted fields may span lines.
+
+    Each block's lines are ordered by one task; only the number of odd lines per
+    block is carried from block to block.  Lines after a quote that is never
+    closed fail the read when ``strict`` and count one by one otherwise.
+    """
+    place = ["_file", "_block"]
+    others = [c for c in lines.columns if not c.startswith("_") and c != "value"]
+    file = Window.partitionBy("_file")
+    earlier = file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(place).agg(F.sum("_odd").alias("odds")).select(
+        *place, F.coalesce(F.sum("odds").over(earlier), F.lit(0)).alias("_earlier"),
+        F.sum("odds").over(file).alias("_all"))
+    block = Window.partitionBy(place).orderBy("_line")
+    before = F.sum("_odd").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_odd")
+    lines = (lines.join(blocks, place)
+             .withColumn("_before", F.col("_earlier") + before)
+             .withColumn("_header", (F.col("_block") == 0) & (F.row_number().over(block) == 1))
+             .withColumn("_record", F.expr("_before div 2")))
+    spans = (F.col("_odd") == 1) | (F.col("_before") % 2 == 1)
+    closed = F.col("_record") < F.expr("_all div 2")
+    text = F.col("value")
+    if strict:
+        text = F.when(spans, F.raise_error(F.lit(f"{BAD_VALUE}: a quoted field is never closed"))).otherwise(text)
+    single = lines.where(~(spans & closed) & ~F.col("_header") & (F.col("value") != "")).select(*others, text.alias("value"))
+    joined = lines.where(spans & closed).groupBy("_file", "_record", *others).agg(
+        F.array_sort(F.collect_list(F.struct("_block", "_line", "value"))).alias("parts"),
+        F.bool_or("_header").alias("_header"))
+    joined = joined.where(~F.col("_header")).select(*others, F.array_join("parts.value", separator).alias("value"))
+    return single.unionByName(joined)
+
+
 def read_csv_text(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
                   base_path: str | None = None, mode: str = "FAILFAST") -> DataFrame:
     """Read delivered files as text columns named by the spec (by position).
@@ -85,11 +134,20 @@ def read_csv_text(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
         groups.setdefault(sep, []).append(p)
     frames = []
     for sep, group in sorted(groups.items()) or [("\n", paths)]:
-        reader = spark.read.schema(spec.text_schema()).options(**READ_OPTIONS).option("nullValue", f"null-{uuid.uuid4().hex}")
-        reader = reader.option("multiLine", str(spec.multiline).lower()).option("mode", mode).option("lineSep", sep)
-        if base_path:
-            reader = reader.option("basePath", base_path)
-        frames.append(reader.csv(group))
+        options = READ_OPTIONS | {"nullValue": f"null-{uuid.uuid4().hex}", "mode": mode, "lineSep": sep}
+        lines = _lines(spark, group, sep, base_path)
+        # Spark's reader would skip lines of spaces, which are malformed records
+        special = (F.col("_odd") == 1) | F.col("value").rlike(r"\A[\x00-\x20]+\z")
+        if lines.agg(F.bool_or(special)).first()[0]:
+            records = _records(lines, sep, mode == "FAILFAST")
+            fields = F.from_csv("value", spec.text_schema().simpleString(), options)
+            # as a generator, so that each record is parsed once whatever reads its fields
+            frames.append(records.select(F.inline(F.array(fields)), *[c for c in records.columns if c != "value"]))
+        else:
+            reader = spark.read.schema(spec.text_schema()).options(**options)
+            if base_path:
+                reader = reader.option("basePath", base_path)
+            frames.append(reader.csv(group))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

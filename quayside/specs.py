@@ -28,7 +28,6 @@ class TableSpec:
     key:        business key; the staging key is this plus ``ingest_date``
     delivered:  name of the already parsed snapshot table of this entity
     label:      label used by the staging row-count report
-    multiline:  quoted fields may span lines (such files cannot be split)
     """
 
     name: str
@@ -38,7 +37,6 @@ class TableSpec:
     key: tuple[str, ...]
     delivered: str
     label: str
-    multiline: bool = True
     staged: bool = True
 
     @property

@@ -102,3 +102,42 @@ def test_written_delivery_round_trips_exactly(spark, scratch):
     back = read_csv_strict(spark, [os.path.join(folder, f) for f in files], ORDER_REVIEWS,
                            base_path=os.path.join(scratch, "reviews"))
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+@pytest.fixture()
+def tiny_splits(spark):
+    """Split files every 2000 bytes, as large files are split every 128 MB."""
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("separator", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_fields_that_span_lines(spark, scratch, tiny_splits, separator):
+    # made-up reviews: some span lines, one spans several splits
+    messages = [f'"line {i}\r\n""quoted"", and\n\nmore"' if i % 3 == 0 else f"plain {i}" for i in range(400)]
+    messages[200] = '"' + "long, text\n" * 900 + '"'
+    lines = [f"r{i},o{i},5,,{m},2024-01-01 10:00:00," for i, m in enumerate(messages)]
+    path = _write(os.path.join(scratch, "r.csv"), separator.join(["a,b,c,d,e,f,g", *lines, ""]))
+    df = read_csv_strict(spark, [path], ORDER_REVIEWS)
+    want = {f"r{i}": m[1:-1].replace('""', '"') if m[0] == '"' else m for i, m in enumerate(messages)}
+    rows = df.collect()
+    assert len(rows) == 400 and {r["review_id"]: r["review_comment_message"] for r in rows} == want
+
+
+def test_many_tasks_read_one_plain_file(spark, scratch, tiny_splits):
+    lines = [f"c{i},u{i},01037,sao paulo,SP" for i in range(2000)]
+    path = _write(os.path.join(scratch, "c.csv"), "\n".join(["h1,h2,h3,h4,h5", *lines, ""]))
+    df = read_csv_strict(spark, [path], CUSTOMERS)
+    assert df.count() == 2000 and df.rdd.getNumPartitions() > 10
+
+
+@pytest.mark.parametrize("line", ['c2,u2,01037,"never closed,SP', "   "])
+def test_open_quotes_and_lines_of_spaces_fail(spark, scratch, line):
+    path = _write(os.path.join(scratch, "c.csv"), f"h1,h2,h3,h4,h5\nc1,u1,01037,a,SP\n{line}\nc3,u3,01037,b,SP\n")
+    with pytest.raises(Exception, match="QUAYSIDE_BAD_VALUE|MALFORMED"):
+        read_csv_strict(spark, [path], CUSTOMERS).select("customer_id").collect()

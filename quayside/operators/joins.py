@@ -1,21 +1,17 @@
-"""Join helpers: broadcast only what is proven small."""
+"""Joins that stay balanced when one key holds many rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows to a lookup grouped by the text column ``key``, splitting the rows of a hot key.
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned unchanged and the planner chooses a shuffle join, which
-    adaptive execution may still turn into a broadcast from runtime sizes.
+    A lookup that was just grouped by the key lies dealt out by it already.  Spark
+    then joins it in place and cannot divide a hot key among tasks.  A key computed
+    anew makes Spark deal out both sides for the join, which adaptive execution
+    splits where a key is hot.  Small lookups are still broadcast.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return rows.join(lookup.withColumn(key, F.concat(key, F.lit(""))), key, how)

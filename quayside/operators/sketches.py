@@ -2,28 +2,13 @@
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
-* heavy hitters use Misra-Gries summaries: each partition keeps at most
-  ``k`` counters while it streams its Arrow batches, summaries are merged
-  with one small shuffle, and every count is underestimated by at most
-  ``n / (k + 1)``.  Partition summaries also carry their row counts, so the
-  total comes from the same single pass over the data.
+* heavy hitters use Spark's mergeable frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-# The per-partition summarizer runs in Python workers; shipping this module by
-# value lets it run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_distinct(col: Column | str, relative_error: float = 0.01) -> Column:
@@ -38,51 +23,11 @@ def approx_quantiles(col: Column | str, probabilities: list[float], accuracy: in
     return F.percentile_approx(c, probabilities, accuracy)
 
 
-def _reduce(counters: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counters) <= k:
-        return counters
-    cut = counters.nlargest(k + 1).iloc[-1]
-    return counters[counters > cut] - cut
-
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts = pdf["value"].value_counts(sort=False)
-            counters = _reduce(counters.add(counts, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"value": counters.index.astype(object), "count": counters.to_numpy(dtype="int64"),
-                            "rows": 0})
-        tail = pd.DataFrame({"value": [None], "count": [0], "rows": [total]})
-        yield pd.concat([out, tail], ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int = 1000, top: int = 100) -> DataFrame:
-    """The ``top`` values of ``column`` by Misra-Gries count, with lower-bound counts and the exact total.
+def heavy_hitters(df: DataFrame, column: str, top: int = 100, tracked: int = 10_000) -> DataFrame:
+    """The ``top`` most frequent values of ``column``: value, estimated count, and the exact total of non-null values.
 
-    Returns (value, count_lower, total): ``count_lower`` is at most
-    ``total / (k + 1)`` below the true count of the value.  Null values are
-    not counted.  The data is read once: partition summaries carry their row
-    counts as a row of their own (value null), the summaries are merged in
-    one aggregation, and a distributed top-k keeps the total row and the
-    ``top`` largest counters, so only ``top + 1`` rows meet in the last step.
+    The sketch tracks ``tracked`` values; counts are off by at most ``4 * total / tracked``.
     """
-    values = df.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull())
-    schema = T.StructType([
-        T.StructField("value", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ])
-    parts = values.mapInPandas(_summaries(k), schema)
-    # Summed partition counters undershoot each true count by at most the sum
-    # of the partition bounds, n / (k + 1), so no global re-reduction is needed.
-    merged = parts.groupBy("value").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    kept = merged.orderBy(F.col("value").isNotNull(), F.desc("count"), F.asc("value")).limit(top + 1)
-    total = F.max(F.when(F.col("value").isNull(), F.col("rows"))).over(Window.partitionBy())
-    return (kept.withColumn("total", total).where(F.col("value").isNotNull())
-            .select("value", F.col("count").cast("long").alias("count_lower"), F.col("total").cast("long")))
+    values = df.where(F.col(column).isNotNull())
+    found = values.agg(F.expr(f"approx_top_k(`{column}`, {top}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select(F.inline("top").alias("value", "count"), "total")

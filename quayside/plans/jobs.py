@@ -317,8 +317,6 @@ def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL of the jobs above
 
-_ALL_DATES = " UNION ".join(f"SELECT ingest_date FROM {s.delivered}" for s in LANDED)
-
 ROWS_PER_BATCH_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{s.delivered}' AS table_name, ingest_date, count(*)::BIGINT AS rows_cnt,
        ingest_date = (SELECT max(ingest_date) FROM {s.delivered}) AS is_latest

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numeric import rounded_ratio
 from quayside.operators.batches import latest_snapshot
-from quayside.operators.joins import broadcast_if_bounded
-
-# Lookups of categories are broadcast only below this many rows.
-LOOKUP_ROW_LIMIT = 100_000
+from quayside.operators.joins import join_lookup
 
 
 def orders_trend(fact: DataFrame, grain: str = "month") -> DataFrame:
@@ -116,10 +113,9 @@ def revenue_by_category(items: DataFrame, products: DataFrame, translation: Data
     snap, _ = latest_snapshot(items, day=days.get("order_items"))
     per_product = snap.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("items_cnt"), F.sum("price").alias("revenue"))
-    names = broadcast_if_bounded(category_names(translation, days.get("product_category_name_translation")),
-                                 LOOKUP_ROW_LIMIT)
-    joined = (per_product.join(product_categories(products, days.get("products")), "product_id", "left")
-              .join(names, "product_category_name", "left"))
+    names = category_names(translation, days.get("product_category_name_translation"))
+    named = per_product.join(product_categories(products, days.get("products")), "product_id", "left")
+    joined = join_lookup(named, names, "product_category_name")
     category = F.coalesce(F.col("english"), F.col("product_category_name"), F.lit("unknown"))
     return joined.groupBy(category.alias("category")).agg(
         F.sum("items_cnt").cast("long").alias("items_cnt"),

@@ -9,36 +9,29 @@ map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.batches import latest_snapshot
-
-# Accented letters of the delivered place names and their plain forms, in
-# matching order (upper case, then lower case).
-ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëíìîïóòôõöúùûüçñ"
-PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
-
-
-def city_key(col: Column) -> Column:
-    """A spelling-insensitive form of a city name: accents dropped, trimmed, lower case."""
-    return F.lower(F.trim(F.translate(col, ACCENTED, PLAIN)))
+from quayside.operators.joins import join_lookup
 
 
 def city_variants(rows: DataFrame, state: str, city: str) -> DataFrame:
     """Per state, city names spelled in more than one way in the newest delivery of ``rows``.
 
-    One row per (state, city_key) with at least two distinct raw spellings:
-    spellings, the number of distinct raw texts; rows_cnt, the rows carrying
-    any of them.  Rows with a null city are left out.
+    Names that differ in case, accents or surrounding spaces only are one name.
+    One row per (state, name) with at least two distinct raw spellings:
+    city_key, the first trimmed spelling in binary order; spellings, the number
+    of distinct raw texts; rows_cnt, the rows carrying any of them.  Rows with a
+    null city are left out.
     """
     snap, _ = latest_snapshot(rows)
-    named = snap.where(F.col(city).isNotNull())
-    per_spelling = named.groupBy(state, city_key(F.col(city)).alias("city_key"), city).agg(
-        F.count(F.lit(1)).alias("n"))
-    per_key = per_spelling.groupBy(state, "city_key").agg(
-        F.count(F.lit(1)).cast("long").alias("spellings"), F.sum("n").cast("long").alias("rows_cnt"))
-    return per_key.where(F.col("spellings") >= 2)
+    per_spelling = snap.where(F.col(city).isNotNull()).groupBy(state, city).agg(F.count(F.lit(1)).alias("n"))
+    name = F.collate(F.trim(city), "UNICODE_CI_AI")
+    per_name = per_spelling.groupBy(state, name.alias("name")).agg(
+        F.min(F.trim(city)).alias("city_key"), F.count(F.lit(1)).cast("long").alias("spellings"),
+        F.sum("n").cast("long").alias("rows_cnt"))
+    return per_name.where(F.col("spellings") >= 2).drop("name")
 
 
 def customer_city_variants(customers: DataFrame) -> DataFrame:
@@ -53,13 +46,10 @@ def seller_city_variants(sellers: DataFrame) -> DataFrame:
 
 def _city_variants_sql(table: str, state: str, city: str) -> str:
     return f"""
-WITH c AS (
-  SELECT {state}, lower(trim(translate({city}, '{ACCENTED}', '{PLAIN}'))) AS city_key, {city}
-  FROM {table}
-  WHERE ingest_date = (SELECT max(ingest_date) FROM {table}) AND {city} IS NOT NULL
-)
-SELECT {state}, city_key, count(DISTINCT {city})::BIGINT AS spellings, count(*)::BIGINT AS rows_cnt
-FROM c GROUP BY {state}, city_key
+SELECT {state}, min(trim({city})) AS city_key, count(DISTINCT {city})::BIGINT AS spellings, count(*)::BIGINT AS rows_cnt
+FROM {table}
+WHERE ingest_date = (SELECT max(ingest_date) FROM {table}) AND {city} IS NOT NULL
+GROUP BY {state}, lower(strip_accents(trim({city})))
 HAVING count(DISTINCT {city}) >= 2
 """
 
@@ -88,9 +78,8 @@ def seller_customer_state_flows(items: DataFrame, orders: DataFrame, customers:
                       .agg(F.min("customer_id").alias("customer_id")))
     customer_states = (latest_snapshot(customers)[0].groupBy("customer_id")
                        .agg(F.min("customer_state").alias("customer_state")))
-    joined = (lines.join(seller_states, "seller_id", "left")
-              .join(order_customer, "order_id", "left")
-              .join(customer_states, "customer_id", "left"))
+    joined = join_lookup(lines, seller_states, "seller_id").join(order_customer, "order_id", "left")
+    joined = join_lookup(joined, customer_states, "customer_id")
     per_order = joined.groupBy("seller_state", "customer_state", "order_id").agg(
         F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
     return per_order.groupBy("seller_state", "customer_state").agg(
@@ -143,12 +132,10 @@ def delivery_sla_by_seller_state(items: DataFrame, orders: DataFrame, customers:
     customer_states = (latest_snapshot(customers)[0].groupBy("customer_id")
                        .agg(F.min("customer_state").alias("customer_state")))
     order_sellers = (items_d.where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
-                     .select("order_id", "seller_id").distinct()
-                     .join(seller_states, "seller_id", "left")
-                     .select("order_id", "seller_state").distinct())
-    joined = (order_sellers.join(delivered, "order_id", "inner")
-              .join(order_customer, "order_id", "left")
-              .join(customer_states, "customer_id", "left"))
+                     .select("order_id", "seller_id").distinct())
+    order_states = join_lookup(order_sellers, seller_states, "seller_id").select("order_id", "seller_state").distinct()
+    joined = order_states.join(delivered, "order_id", "inner").join(order_customer, "order_id", "left")
+    joined = join_lookup(joined, customer_states, "customer_id")
     per_pair = joined.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("delivered_cnt"), F.count_if(F.col("late")).alias("late_cnt"))
     return per_pair.select(

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from quayside.functions.numeric import rounded_ratio
 from quayside.functions.timing import seconds_between
 from quayside.operators.batches import latest_snapshot
-from quayside.operators.joins import broadcast_if_bounded
+from quayside.operators.joins import join_lookup
 from quayside.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from quayside.plans.core import build_fact_orders
-from quayside.plans.marts import LOOKUP_ROW_LIMIT, category_names, product_categories
+from quayside.plans.marts import category_names, product_categories
 
 # DuckDB expression for a mean rounded half away from zero to two decimals,
 # from an exact integer sum ``a`` and a positive integer divisor ``b``.
@@ -192,7 +192,7 @@ def repeat_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """People (customer_unique_id) with two or more distinct orders in the newest batch."""
     snap, _ = latest_snapshot(orders)
     people = customer_lookup(customers, "customer_unique_id").where(F.col("customer_unique_id").isNotNull())
-    mapped = snap.join(people, "customer_id", "inner")
+    mapped = join_lookup(snap, people, "customer_id", "inner")
     per_order = mapped.groupBy("customer_unique_id", "order_id").agg(
         F.min("order_purchase_ts").alias("first_ts"), F.max("order_purchase_ts").alias("last_ts"))
     per_person = per_order.groupBy("customer_unique_id").agg(
@@ -270,7 +270,7 @@ def seller_shipping_sla(items: DataFrame, orders: DataFrame) -> DataFrame:
     carrier = (orders_d.where(F.col("order_delivered_carrier_date").isNotNull()).groupBy("order_id")
                .agg(F.max("order_delivered_carrier_date").alias("carrier_ts")))
     lines = items_d.where(F.col("seller_id").isNotNull() & F.col("shipping_limit_date").isNotNull())
-    joined = lines.join(carrier, "order_id", "inner")
+    joined = join_lookup(lines, carrier, "order_id", "inner")
     per_seller = joined.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("shipped_cnt"),
         F.count_if(F.col("carrier_ts") > F.col("shipping_limit_date")).alias("late_cnt"))
@@ -384,8 +384,8 @@ def reconcile_fact_orders(orders: DataFrame, items: DataFrame, payments: DataFra
         return spark.createDataFrame([], schema)
     on_day = F.col("ingest_date") == F.lit(str(day)).cast("date")
     ids = orders_d.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    kids_items = items.where(on_day).join(ids, "order_id", "left_semi")
-    kids_paid = payments.where(on_day).join(ids, "order_id", "left_semi")
+    kids_items = join_lookup(items.where(on_day), ids, "order_id", "left_semi")
+    kids_paid = join_lookup(payments.where(on_day), ids, "order_id", "left_semi")
     fact_totals = fact.agg(
         F.sum("items_cnt").cast("decimal(22,2)").alias("items_cnt"),
         F.sum("items_gross").cast("decimal(22,2)").alias("items_gross"),
@@ -464,7 +464,7 @@ def review_score_by_category(reviews: DataFrame, items: DataFrame, products: Dat
     """
     reviews_d, _ = latest_snapshot(reviews)
     items_d, _ = latest_snapshot(items)
-    categories = items_d.select("order_id", "product_id").join(product_categories(products), "product_id", "left")
+    categories = join_lookup(items_d.select("order_id", "product_id"), product_categories(products), "product_id")
     pairs = categories.select(
         "order_id", F.coalesce(F.col("product_category_name"), F.lit("unknown")).alias("category")).distinct()
     scored = reviews_d.where(F.col("review_score").isNotNull())
@@ -494,9 +494,9 @@ SELECT category, reviews_cnt, ({_round2('s', 'reviews_cnt')})::DOUBLE AS avg_sco
 def untranslated_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Categories of the newest products batch without an English name in the newest lookup."""
     snap, _ = latest_snapshot(products)
-    names = broadcast_if_bounded(category_names(translation).select("product_category_name"), LOOKUP_ROW_LIMIT)
+    names = category_names(translation).select("product_category_name")
     used = snap.where(F.col("product_category_name").isNotNull()).select("product_category_name", "product_id")
-    missing = used.join(names, "product_category_name", "left_anti")
+    missing = join_lookup(used, names, "product_category_name", "left_anti")
     per_product = missing.groupBy("product_category_name", "product_id").agg(F.count(F.lit(1)).alias("n"))
     return per_product.groupBy("product_category_name").agg(F.count("product_id").cast("long").alias("products_cnt"))
 
@@ -600,18 +600,15 @@ def approx_delivery_hours_quantiles(orders: DataFrame, accuracy: int = 10_000) -
                                                    for i, name in enumerate(("p50", "p90", "p99"))])
 
 
-def approx_top_sellers(items: DataFrame, threshold: float = 0.05, k: int = 1000) -> DataFrame:
+def approx_top_sellers(items: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Sellers with at least ``threshold`` of the newest batch's lines, in one pass.
 
-    Misra-Gries counts undershoot the truth by at most n/(k+1), so keeping
-    candidates whose estimated share reaches ``threshold - 0.005`` returns
-    every seller at or above ``threshold`` and none below ``threshold - 0.01``
-    while ``k >= 1000``.  Shares are within ``1/(k+1)`` of the truth.
+    Shares are estimates within a thousandth of the truth.  Every seller at or
+    above ``threshold`` is returned, and none below it by more than 0.01.
     """
     snap, _ = latest_snapshot(items)
-    # at most 1/cut sellers can each hold a share of cut or more
     cut = threshold - 0.005
-    hitters = heavy_hitters(snap, "seller_id", k, top=int(1 / cut) + 1)
-    share = F.col("count_lower") / F.col("total")
-    return hitters.where(share >= F.lit(cut)).select(
-        F.col("value").alias("seller_id"), share.cast("double").alias("item_share"))
+    # at most 1/cut sellers can each hold a share of cut or more
+    hitters = heavy_hitters(snap, "seller_id", top=int(1 / cut) + 1)
+    share = F.col("count") / F.col("total")
+    return hitters.where(share >= F.lit(cut)).select(F.col("value").alias("seller_id"), share.cast("double").alias("item_share"))

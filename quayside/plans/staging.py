@@ -24,6 +24,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from pyspark.sql import types as T
 
 from quayside import fs
 from quayside.operators.quality import KeyViolation, multiset_differences
+from quayside.plans.parallel import run_all
 from quayside.session import checkpoint_root
 from quayside.sinks.tables import partition_dir, read_table, replace_by_date
 from quayside.sources.csv_strict import read_csv_strict, read_csv_text
@@ -208,7 +210,7 @@ def stage_batch(spark: SparkSession, raw_root: str, stg_root: str, spec: TableSp
         done = _logged(spark, stg_root, delivery)
         if done is not None:
             return done
-    typed = read_csv_strict(spark, delivery.paths, spec)
+    typed = read_csv_strict(spark, delivery.paths, spec, writes_all=True)
     try:
         result = replace_by_date(spark, typed, table_root(stg_root, spec), delivery.day,
                                  schema=spec.schema(), keys=spec.key)
@@ -229,20 +231,24 @@ def stage_batch(spark: SparkSession, raw_root: str, stg_root: str, spec: TableSp
 
 def stage_entity(spark: SparkSession, raw_root: str, stg_root: str, spec: TableSpec,
                  dates: list[date] | None = None, resume: bool = True) -> list[StageOutcome]:
-    """Stage every delivered date of one entity (or the given ones), ascending."""
+    """Stage every delivered date of one entity (or the given ones).
+
+    Dates load side by side, each on its own: when one fails, the others are
+    still staged before the failure is raised.  Outcomes come in date order.
+    """
     fs.mkdirs(spark, table_root(stg_root, spec))
     wanted = sorted(dates) if dates is not None else delivered_dates(spark, raw_root, spec)
-    outcomes = []
-    for day in wanted:
-        if not find_delivery(spark, raw_root, spec, day).files:
-            continue
-        outcomes.append(stage_batch(spark, raw_root, stg_root, spec, day, resume))
-    return outcomes
+    found = [day for day in wanted if find_delivery(spark, raw_root, spec, day).files]
+    outcomes = run_all({str(day): partial(stage_batch, spark, raw_root, stg_root, spec, day, resume) for day in found})
+    for outcome in outcomes.values():
+        if isinstance(outcome, BaseException):
+            raise outcome
+    return list(outcomes.values())
 
 
 def stage_all(spark: SparkSession, raw_root: str, stg_root: str, specs: tuple[TableSpec, ...] = STAGED,
               dates: list[date] | None = None, resume: bool = True, parallel: int = 8) -> list[StageOutcome]:
-    """Stage several entities; entities run concurrently, dates of one entity in order."""
+    """Stage several entities; entities and their dates run concurrently."""
     ensure_tables(spark, stg_root, specs)
     workers = max(1, min(parallel, len(specs)))
     if workers == 1:

@@ -10,7 +10,7 @@ The previous content is moved, not deleted, to a ``_retired/<token>`` folder
 beside it, so a failed swap can be rolled back and operators decide when to
 purge old versions.  Folders whose names start with ``_`` are invisible to
 Spark's readers, so readers never see a half-written date or table.  The
-promise is one writer per table at a time.
+promise is one writer per table, or per date of a table, at a time.
 """
 
 from __future__ import annotations

@@ -176,13 +176,16 @@ def _all_parsed(spec: TableSpec) -> Column:
 
 
 def read_csv_strict(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
-                    base_path: str | None = None) -> DataFrame:
+                    base_path: str | None = None, writes_all: bool = False) -> DataFrame:
     """Typed rows of delivered CSV files; any malformed line fails the read.
 
+    ``writes_all`` saves the filter that checks every field, for callers that
+    store every column and so check them anyway.
+
     With ``base_path`` pointing at the entity folder, ``ingest_date`` is taken
     from the ``ingest_date=YYYY-MM-DD`` folder of each file.
     """
     text = read_csv_text(spark, paths, spec, base_path)
     typed = [strict_cast(F.col(c), t, c).alias(c) for c, t in spec.columns]
     extra = [F.col(BATCH_COLUMN).cast("date").alias(BATCH_COLUMN)] if BATCH_COLUMN in text.columns else []
-    return text.where(_all_parsed(spec)).select(*typed, *extra)
+    return (text if writes_all else text.where(_all_parsed(spec))).select(*typed, *extra)

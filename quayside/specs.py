@@ -311,4 +311,3 @@ DIM_CUSTOMERS = CoreTable(
     ("customer_id", "customer_unique_id", "customer_city", "customer_state"),
 )
 DIM_PRODUCTS = CoreTable("dim_products", ("product_id",), None, PRODUCTS, ("product_id", "product_category_name"))
-FACT_ORDERS = CoreTable("fact_orders", ("order_id",))

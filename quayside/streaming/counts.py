@@ -19,16 +19,18 @@ from quayside.sinks.tables import read_table, truncate_reload
 
 
 def running_counts(spark: SparkSession, source: str, schema: T.StructType, keys: list[str], count_name: str,
-                   checkpoint: str, output: str, fmt: str = "parquet", max_files_per_trigger: int = 1,
+                   checkpoint: str, output: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
                    available_now: bool = True) -> DataFrame:
     """Count rows per ``keys`` over files appearing under ``source``.
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps running and the caller manages the returned table's
-    freshness.  Returns the output table as last written.
+    freshness.  A micro-batch takes all waiting files unless limited.  Returns the output table as last written.
     """
-    rows = (spark.readStream.format(fmt).schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger).load(source))
+    reader = spark.readStream.format(fmt).schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = reader.load(source)
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
     out_schema = T.StructType([schema[k] for k in keys] + [T.StructField(count_name, T.LongType())])
 

@@ -43,3 +43,14 @@ def test_a_table_without_rows_on_the_date_reports_zero(spark):
     got = {r["tbl"]: r["rows_cnt"] for r in staging_row_counts({"orders": orders, "customers": customers}, DAY)
            .collect()}
     assert got == {"orders": 1, "customers": 0}
+
+
+def test_city_spellings_match_whatever_the_accents(spark):
+    from quayside.plans.places import city_variants
+
+    # made-up cities; the second São is written with a separate accent
+    names = ["Šibenik", "Sibenik", "São Paulo", "São Paulo", " SAO PAULO ", "Santos", "Santos", None]
+    rows = spark.createDataFrame([("SP", n) for n in names], "state string, city string")
+    rows = rows.selectExpr("*", "date'2025-12-03' as ingest_date")
+    got = {tuple(r) for r in city_variants(rows, "state", "city").collect()}
+    assert got == {("SP", "Sibenik", 2, 2), ("SP", "SAO PAULO", 3, 3)}

@@ -72,18 +72,3 @@ def test_no_full_table_goes_through_one_partition(spark, small_dir):
             if "Exchange SinglePartition" in line:
                 child = lines[i + 1]
                 assert "HashAggregate" in child and ("partial_" in child or "_bucket" in child), child
-
-
-def test_broadcast_only_below_the_row_bound(spark):
-    from quayside.operators.joins import broadcast_if_bounded
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = plan(big.join(broadcast_if_bounded(small, max_rows=10), "k"))
-        unhinted = plan(big.join(broadcast_if_bounded(small, max_rows=9), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in unhinted

@@ -47,15 +47,13 @@ def test_top_sellers_match_exact_shares(spark):
         assert abs(share - exact[s]) <= 0.005
 
 
-def test_heavy_hitter_counts_are_lower_bounds_within_the_error(spark):
+def test_heavy_hitter_counts_are_within_the_error(spark):
     df, sellers = _skewed_items(spark)
-    k = 50
-    rows = heavy_hitters(df, "seller_id", k).collect()
+    rows = heavy_hitters(df, "seller_id", top=3, tracked=200).collect()
     n = len(sellers)
-    assert {r["total"] for r in rows} == {n}
+    assert {r["total"] for r in rows} == {n} and [r["value"] for r in rows] == ["hot", "six", "three"]
     for r in rows:
-        true = sellers.count(r["value"])
-        assert true - n / (k + 1) <= r["count_lower"] <= true
+        assert abs(r["count"] - sellers.count(r["value"])) <= 4 * n / 200
 
 
 def test_quantiles_within_one_percent_rank(spark):

@@ -15,6 +15,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
+from quayside.operators.joins import join_lookup
 from quayside.plans import core, jobs, marts, places, reports
 from quayside.specs import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, CUSTOMERS, PRODUCTS, \
     CATEGORY_TRANSLATION, SELLERS
@@ -80,7 +83,8 @@ def shuffle_joins(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.files.minPartitionNum": "20"}
     old = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
@@ -128,3 +132,15 @@ def test_skewed_fact_matches_its_sql(spark, skewed_dir, shuffle_joins):
     fact = core.build_fact_orders(*(read_delivered(spark, skewed_dir, n)
                                     for n in ("shop_orders", "order_items", "order_payments")))
     assert_same_rows(fact.collect(), con.execute(core.FACT_ORDERS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_many_tasks_join_the_rows_of_a_hot_key(spark, scratch, shuffle_joins, how):
+    key = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 1000))
+    spark.range(0, 40_000, 1, 20).select(key.alias("key"), F.uuid().alias("filler")).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    lookup = rows.groupBy("key").agg(F.min("filler").alias("least"))
+    joined = join_lookup(rows, lookup, "key", how)
+    tasks = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.max("filler"))
+    per_task = [r["rows"] for r in tasks.collect()]
+    assert sum(per_task) == 40_000 and max(per_task) < 8_000

@@ -141,6 +141,7 @@ def test_many_tasks_join_the_rows_of_a_hot_key(spark, scratch, shuffle_joins, ho
     rows = spark.read.parquet(f"{scratch}/rows")
     lookup = rows.groupBy("key").agg(F.min("filler").alias("least"))
     joined = join_lookup(rows, lookup, "key", how)
-    tasks = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.max("filler"))
-    per_task = [r["rows"] for r in tasks.collect()]
-    assert sum(per_task) == 40_000 and max(per_task) < 8_000
+    hot = F.count_if(F.col("key") == "hot").alias("hot")
+    tasks = joined.groupBy(F.spark_partition_id().alias("task")).agg(hot, F.count("*").alias("rows"), F.max("filler")).collect()
+    assert sum(t["rows"] for t in tasks) == 40_000 and sum(t["hot"] for t in tasks) == 20_000
+    assert max(t["hot"] for t in tasks) <= 5_000

@@ -26,9 +26,9 @@ def words(text: str) -> Column:
 
 def _windows(rows: DataFrame) -> DataFrame:
     """One row for each window of ``span`` words of ``words``: its position from 0 and a hash of five of its words."""
-    picked = ", ".join(f"words[i + (span - 1) * {k} div 4]" for k in range(5))
-    hashes = F.expr(f"case when size(words) >= span then transform(sequence(0, size(words) - span), i -> xxhash64({picked})) end")
-    return rows.select("*", F.posexplode(hashes).alias("position", "hash"))
+    picked = ", ".join(f"words[position + (span - 1) * {k} div 4]" for k in range(5))
+    places = rows.where("size(words) >= span").select("*", F.explode(F.expr("sequence(0, size(words) - span)")).alias("position"))
+    return places.select("*", F.expr(f"xxhash64({picked})").alias("hash"))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ eight binary levels and holds the siblings of all eight, so a billion leaves
 need four rows from leaf to root instead of thirty.  A recursive query climbs
 from every leaf along these links, appends the siblings and folds a claimed
 digest with them.  The claim is genuine if the climb ends in the known root.
+
+Digests are hashed as lowercase hex text, as the tools that check them do, but
+stored and shuffled as 32 bytes.
 """
 
 from __future__ import annotations
@@ -24,33 +27,35 @@ from quayside.llm.tables import materialize, read_table
 LEVELS = 8  # binary levels that one stored node row spans
 SPAN = 2 ** LEVELS
 
+DIGEST = "unhex(sha2(concat({}), 256))"  # of texts in hex
+
 #: All levels above up to SPAN neighbouring nodes, these included, as arrays of digests.
 BLOCK_LEVELS = f"""
 aggregate(filter(sequence(1, {LEVELS}), n -> n <= height), array(nodes.hash), (levels, n) -> concat(levels, array(
-    transform(sequence(0, (size(element_at(levels, -1)) - 1) div 2), i -> sha2(concat(
-        element_at(levels, -1)[2 * i], coalesce(get(element_at(levels, -1), 2 * i + 1), '')), 256)))))
+    transform(sequence(0, (size(element_at(levels, -1)) - 1) div 2), i -> {DIGEST.format(
+        "lower(hex(element_at(levels, -1)[2 * i])), coalesce(lower(hex(get(element_at(levels, -1), 2 * i + 1))), '')")}))))
 """
 
-#: The nodes with their siblings on each of these levels; a side without a sibling is empty.
+#: The nodes with their siblings on each of these levels; a side without a sibling is null.
 WITH_SIBLINGS = f"""
 transform(nodes, (node, i) -> struct(node, transform(filter(sequence(0, {LEVELS - 1}), n -> n < height), n -> struct(
-    if(shiftright(i, n) % 2 = 1, levels[n][shiftright(i, n) - 1], '') AS left,
-    if(shiftright(i, n) % 2 = 1, '', coalesce(get(levels[n], shiftright(i, n) + 1), '')) AS right)) AS siblings))
+    if(shiftright(i, n) % 2 = 1, levels[n][shiftright(i, n) - 1], null) AS left,
+    if(shiftright(i, n) % 2 = 1, null, get(levels[n], shiftright(i, n) + 1)) AS right)) AS siblings))
 """
 
-CLIMB = """
+FOLD = f"""aggregate(siblings, %s, (own, s) -> {DIGEST.format(
+    "coalesce(lower(hex(s.left)), ''), lower(hex(own)), coalesce(lower(hex(s.right)), '')")})"""
+APPEND = "aggregate(siblings, %s, (proof, s) -> concat(proof, coalesce(s.left, s.right, X'')))"
+
+CLIMB = f"""
 WITH RECURSIVE climb(row, parent, proof, folded, roots) AS (
-    SELECT row, parent, {proof}, {fold_claim}, roots FROM {{leaves}}
+    SELECT row, parent, {APPEND % "X''"}, {FOLD % "row.claimed"}, roots FROM {{leaves}}
     UNION ALL
-    SELECT c.row, n.parent, concat(c.proof, {proof}), {fold_on}, concat(c.roots, n.roots)
+    SELECT c.row, n.parent, {APPEND % "c.proof"}, {FOLD % "c.folded"}, concat(c.roots, n.roots)
     FROM climb c JOIN {{nodes}} n ON c.parent = n.id
 )
 SELECT row, proof, folded, roots FROM climb WHERE parent IS NULL LIMIT ALL
-""".format(
-    proof="array_join(transform(siblings, s -> concat(s.left, s.right)), '')",
-    fold_claim="aggregate(siblings, row.claimed, (own, s) -> sha2(concat(s.left, own, s.right), 256))",
-    fold_on="aggregate(siblings, c.folded, (own, s) -> sha2(concat(s.left, own, s.right), 256))",
-)
+"""
 
 
 def record_digest(*columns: str | Column) -> Column:
@@ -99,9 +104,10 @@ def _node_rows(leaves: DataFrame, end: Column) -> tuple[list[DataFrame], DataFra
 def prove(rows: DataFrame, group: str, key: str, digest: Column, claimed: Column) -> DataFrame:
     """Build the manifest of ``rows`` and check a claimed digest of each row against it.
 
-    Returns, for every row, its key (under that name), leaf, subroot (of its
-    group), root, proof (the siblings' digests from leaf to root, joined),
-    folded_root (what the claim leads to) and verified.
+    ``digest`` and ``claimed`` are digests in hex.  Returns, for every row, its
+    key (under that name), leaf, subroot (of its group), root, proof (the
+    siblings' digests from leaf to root, joined), folded_root (what the claim
+    leads to) and verified.
 
     A null group is a group of its own and comes first; null keys come first in
     their group.  Repeated rows are leaves of their own; rows with one key are
@@ -109,17 +115,17 @@ def prove(rows: DataFrame, group: str, key: str, digest: Column, claimed: Column
     """
     named = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))
     leaves = materialize(rows.select(
-        F.lit(None).cast("string").alias("id"), named.alias("tree"), digest.alias("hash"),
-        F.struct(F.col(key).alias("key"), digest.alias("leaf"), claimed.alias("claimed")).alias("row")))
+        F.lit(None).cast("string").alias("id"), named.alias("tree"), F.unhex(digest).alias("hash"),
+        F.struct(F.col(key).alias("key"), F.unhex(digest).alias("leaf"), F.unhex(claimed).alias("claimed")).alias("row")))
     up = F.concat("tree", F.lit("/root"))
     (first, *upper), roots = _node_rows(leaves, up)
     above = roots.select(up.alias("id"), F.lit("").alias("tree"), "hash", F.struct(F.col("tree").alias("key")).alias("row"))
     top, _ = _node_rows(above, F.lit(None).cast("string"))
     nodes = materialize(reduce(DataFrame.unionAll, [n.drop("row") for n in upper + top]))
     climbed = rows.sparkSession.sql(CLIMB, leaves=first, nodes=nodes)
-    return climbed.select(
-        F.col("row.key").alias(key), "row.leaf", F.col("roots")[0].alias("subroot"), F.col("roots")[1].alias("root"), "proof",
-        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("roots")[1]).alias("verified"))
+    text = {name: F.lower(F.hex(c)) for name, c in {
+        "leaf": F.col("row.leaf"), "subroot": F.col("roots")[0], "root": F.col("roots")[1], "proof": F.col("proof"), "folded_root": F.col("folded")}.items()}
+    return climbed.select(F.col("row.key").alias(key), *[c.alias(name) for name, c in text.items()], (F.col("folded") == F.col("roots")[1]).alias("verified"))
 
 
 def tampered_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,9 +77,10 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         for name, error in result.errors.items():
             print(f"not rebuilt: {name}: {error}")
         return 1 if result.errors else 0
-    days = daily.newest_staged_dates(spark, roots["stg"], args.cutoff)
-    fact = rebuild_as_of(spark, staged, fs.join(args.output), args.cutoff, days=days)
-    print(f"fact_orders\t{fact.count()}")
+    result = rebuild_as_of(spark, staged, fs.join(args.output), args.cutoff, dates=daily.all_staged_dates(spark, roots["stg"]))
+    print(f"fact_orders\t{result.fact.count()}\t{result.fact_date or ''}")
+    for day in result.passed_over:
+        print(f"passed over: orders of {day} lack their items or payments")
     return 0
 
 

@@ -8,6 +8,7 @@ key, write the table aside and swap it in whole (SCD type 1 by full reload).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from quayside import fs
 from quayside.functions.numeric import checked_decimal, fits_decimal
 from quayside.functions.timing import LoadClock, load_clock
-from quayside.operators.batches import audit_projection, filter_as_of, filter_batch, latest_snapshot, max_batch_date
+from quayside.operators.batches import audit_projection, filter_as_of, filter_batch, latest_snapshot, list_batches, max_batch_date
 from quayside.operators.keys import surrogate_key
 from quayside.operators.quality import check_key
 from quayside.plans.parallel import DEFAULT_WORKERS, run_all
@@ -33,6 +34,8 @@ from quayside.specs import (
     CoreTable,
 )
 
+log = logging.getLogger(__name__)
+
 FACT_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("customer_id", T.StringType()),
@@ -262,19 +265,59 @@ def rebuild_core(spark: SparkSession, staged: dict[str, DataFrame], core_root: s
     return CoreResult(rows, errors)
 
 
+FACT_SOURCES = ("orders", "order_items", "order_payments")
+
+
+@dataclass
+class AsOfCore:
+    """The order fact of a past day, the delivery date it was built from, and newer orders dates it could not use."""
+
+    fact: DataFrame
+    fact_date: date | None
+    passed_over: list[date]
+
+
+def fact_dates(dates: dict[str, list[date]], cutoff: date | str | None = None) -> tuple[date | None, list[date]]:
+    """The newest date not after ``cutoff`` on which all sources of the fact are staged, and the newer orders dates.
+
+    ``dates`` lists the staged dates of each table.  Where one source of a day
+    was rejected, that day's fact load failed and the fact before it stood.
+    """
+    last = None if cutoff is None else date.fromisoformat(str(cutoff))
+    visible = {name: {d for d in dates[name] if last is None or d <= last} for name in FACT_SOURCES}
+    complete = set.intersection(*visible.values())
+    found = max(complete, default=None)
+    return found, sorted(d for d in visible["orders"] if found is None or d > found)
+
+
 def rebuild_as_of(spark: SparkSession, staged: dict[str, DataFrame], as_of_root: str, cutoff: date | str,
-                  clock: LoadClock | None = None, days: dict[str, date | None] | None = None) -> DataFrame:
-    """Rebuild CORE as it stood after ``cutoff`` into ``as_of_root``; returns the as-of fact.
+                  clock: LoadClock | None = None, dates: dict[str, list[date]] | None = None) -> AsOfCore:
+    """Rebuild CORE as it stood after ``cutoff`` into ``as_of_root``.
 
     Staged dates after the cutoff are invisible, so the result equals the
-    CORE of a warehouse that only ever received deliveries up to the cutoff.
-    The tables are written apart from the current CORE.  A cutoff before the
-    first batch gives empty tables with full schemas.
+    CORE of a warehouse that ran daily on deliveries up to the cutoff only:
+    each dimension comes from the newest visible date of its table, the fact
+    from the newest one on which orders, items and payments are all staged.
+    The tables are written apart from the current CORE.  Without such a date
+    they are empty with full schemas.  ``dates`` lists the staged dates of each
+    table when the caller knows them; otherwise they are read from ``staged``.
     """
-    result = rebuild_core(spark, staged, as_of_root, clock, cutoff, days=days)
+    if dates is None:
+        found = run_all({name: (lambda t=table: [r[0] for r in list_batches(t).collect() if r[0] is not None])
+                         for name, table in staged.items()})
+        for result in found.values():
+            if isinstance(result, BaseException):
+                raise result
+        dates = found
+    last = date.fromisoformat(str(cutoff))
+    day, passed_over = fact_dates(dates, last)
+    for skipped in passed_over:
+        log.warning("orders of %s are staged without their items or payments; the as-of fact is that of %s", skipped, day)
+    days = {name: max((d for d in staged_dates if d <= last), default=None) for name, staged_dates in dates.items()}
+    result = rebuild_core(spark, staged, as_of_root, clock, cutoff, days=days | {"orders": day})
     if result.errors:
         raise RuntimeError("; ".join(f"as-of {name} could not be rebuilt: {error}" for name, error in sorted(result.errors.items())))
-    return read_table(spark, fs.join(as_of_root, "fact_orders"), FACT_SCHEMA)
+    return AsOfCore(read_table(spark, fs.join(as_of_root, "fact_orders"), FACT_SCHEMA), day, passed_over)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -68,13 +68,14 @@ def staged_frames(spark: SparkSession, stg_root: str) -> dict[str, DataFrame]:
     return {s.name: read_staged(spark, stg_root, s) for s in STAGED}
 
 
-def newest_staged_dates(spark: SparkSession, stg_root: str, cutoff: date | None = None) -> dict[str, date | None]:
-    """Newest staged date of each entity not after ``cutoff``, from folder listings only."""
-    out: dict[str, date | None] = {}
-    for spec in STAGED:
-        visible = [d for d in staged_dates(spark, stg_root, spec) if cutoff is None or d <= cutoff]
-        out[spec.name] = visible[-1] if visible else None
-    return out
+def all_staged_dates(spark: SparkSession, stg_root: str) -> dict[str, list[date]]:
+    """Every staged date of each entity, from folder listings only."""
+    return {spec.name: staged_dates(spark, stg_root, spec) for spec in STAGED}
+
+
+def newest_staged_dates(spark: SparkSession, stg_root: str) -> dict[str, date | None]:
+    """Newest staged date of each entity, from folder listings only."""
+    return {name: max(dates, default=None) for name, dates in all_staged_dates(spark, stg_root).items()}
 
 
 def build_marts(spark: SparkSession, staged: dict[str, DataFrame], core_root: str,

@@ -3,6 +3,7 @@
     spark-submit quayside/cli.py daily --source /landing/2025-12-03 --warehouse /wh --date 2025-12-03
     spark-submit quayside/cli.py land  --source /landing/2025-12-03 --warehouse /wh [--date D]
     spark-submit quayside/cli.py stage --warehouse /wh [--date D ...]
+    spark-submit quayside/cli.py salvage --warehouse /wh [--date D ...]
     spark-submit quayside/cli.py core  --warehouse /wh
     spark-submit quayside/cli.py as-of --warehouse /wh --cutoff 2025-12-02 --output /wh/as_of/2025-12-02
 
@@ -23,6 +24,7 @@ from quayside import fs
 from quayside.plans import daily, staging
 from quayside.functions.timing import load_clock
 from quayside.plans.core import rebuild_as_of, rebuild_core
+from quayside.plans.salvage import salvage_rejected_dates
 from quayside.session import build_session
 from quayside.sources.landing import land_batch_outcomes
 
@@ -39,6 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--warehouse", required=True)
     p.add_argument("--date", type=date.fromisoformat, action="append", default=None,
                    help="stage only these dates (default: every delivered date)")
+    p = sub.add_parser("salvage")
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--date", type=date.fromisoformat, action="append", default=None,
+                   help="salvage only these dates (default: every rejected date)")
     p = sub.add_parser("core")
     p.add_argument("--warehouse", required=True)
     p = sub.add_parser("as-of")
@@ -69,6 +75,11 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         for o in outcomes:
             print(f"{o.table_name}\t{o.ingest_date}\t{o.status}\t{o.rows_cnt}\t{o.reason}")
         return 1 if any(o.status == "rejected" for o in outcomes) else 0
+    if args.command == "salvage":
+        quarantine = fs.join(args.warehouse, "quarantine")
+        for row in salvage_rejected_dates(spark, roots["raw"], roots["stg"], quarantine, dates=args.date).collect():
+            print("\t".join(str(value) for value in row))
+        return 0
     staged = daily.staged_frames(spark, roots["stg"])
     if args.command == "core":
         result = rebuild_core(spark, staged, roots["core"], days=daily.newest_staged_dates(spark, roots["stg"]))

@@ -195,6 +195,18 @@ def _record(spark: SparkSession, stg_root: str, delivery: Delivery, outcome: Sta
     fs.write_text(spark, _log_path(stg_root, delivery.spec, delivery.day), json.dumps(entry))
 
 
+def rejected_deliveries(spark: SparkSession, raw_root: str, stg_root: str, specs: tuple[TableSpec, ...] = STAGED) -> list[Delivery]:
+    """Deliveries whose files, as they lie in RAW now, staging has rejected."""
+    out = []
+    for spec in specs:
+        for day in delivered_dates(spark, raw_root, spec):
+            delivery = find_delivery(spark, raw_root, spec, day)
+            outcome = _logged(spark, stg_root, delivery) if delivery.files else None
+            if outcome is not None and outcome.status == "rejected":
+                out.append(delivery)
+    return out
+
+
 def count_records(spark: SparkSession, delivery: Delivery) -> int:
     """Data records of a delivery (header excluded), tolerant of malformed lines."""
     return read_csv_text(spark, delivery.paths, delivery.spec, mode="PERMISSIVE").count()

@@ -116,12 +116,16 @@ def _records(lines: DataFrame, separator: str, strict: bool) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
-                  base_path: str | None = None, mode: str = "FAILFAST") -> DataFrame:
+                  base_path: str | None = None, mode: str = "FAILFAST", malformed: str | None = None) -> DataFrame:
     """Read delivered files as text columns named by the spec (by position).
 
     Files are grouped by their record separator and each group is read with
-    it; the groups are combined with a union.
+    it; the groups are combined with a union.  ``malformed`` names a further
+    column for the whole text of each malformed record (in mode PERMISSIVE).
     """
+    schema = spec.text_schema()
+    if malformed:
+        schema = schema.add(malformed, T.StringType())
     paths = paths if isinstance(paths, list) else [paths]
     if len(paths) > 1:
         # first bytes of many files: concurrent metadata-sized reads
@@ -135,16 +139,22 @@ def read_csv_text(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
     frames = []
     for sep, group in sorted(groups.items()) or [("\n", paths)]:
         options = READ_OPTIONS | {"nullValue": f"null-{uuid.uuid4().hex}", "mode": mode, "lineSep": sep}
+        if malformed:
+            options["columnNameOfCorruptRecord"] = malformed
         lines = _lines(spark, group, sep, base_path)
         # Spark's reader would skip lines of spaces, which are malformed records
         special = (F.col("_odd") == 1) | F.col("value").rlike(r"\A[\x00-\x20]+\z")
         if lines.agg(F.bool_or(special)).first()[0]:
             records = _records(lines, sep, mode == "FAILFAST")
-            fields = F.from_csv("value", spec.text_schema().simpleString(), options)
+            fields = F.from_csv("value", schema.simpleString(), options)
             # as a generator, so that each record is parsed once whatever reads its fields
-            frames.append(records.select(F.inline(F.array(fields)), *[c for c in records.columns if c != "value"]))
+            parsed = records.select(F.inline(F.array(fields)), *[c for c in records.columns if c != "value"], "value")
+            if malformed:  # the parser accepts a quote that is never closed
+                odd = F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1
+                parsed = parsed.withColumn(malformed, F.coalesce(malformed, F.when(odd, F.col("value"))))
+            frames.append(parsed.drop("value"))
         else:
-            reader = spark.read.schema(spec.text_schema()).options(**options)
+            reader = spark.read.schema(schema).options(**options)
             if base_path:
                 reader = reader.option("basePath", base_path)
             frames.append(reader.csv(group))

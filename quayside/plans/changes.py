@@ -6,10 +6,14 @@ is not delivered; it is recovered by comparing the two newest batches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.batches import filter_batch, max_batch_date, previous_batch_date
+from quayside.operators.quality import any_null
+from quayside.specs import BATCH_COLUMN, STAGED, TableSpec
 
 
 def order_status_transitions(orders: DataFrame) -> DataFrame:
@@ -109,3 +113,43 @@ SELECT nx.ingest_date, coalesce(c.orphan_items, 0)::BIGINT AS orphan_items, nx.n
             ELSE coalesce(c.orphan_items, 0) - coalesce(c.early_items, 0) END::BIGINT AS still_orphan_items
 FROM nx LEFT JOIN c ON c.ingest_date = nx.ingest_date
 """
+
+
+def staged_snapshot_diff(tables: dict[TableSpec, DataFrame]) -> DataFrame:
+    """Keys added, removed or changed between the two newest batches of each table.
+
+    Rows with a null key part are left out; a key changed when the sets of its
+    different rows differ (nulls equal, text exact), so repeated rows change
+    nothing.  A table with one batch gives no rows.  Keys of two parts at most
+    are returned as text in ``key_1`` and ``key_2``.
+    """
+    schema = "table_name string, key_1 string, key_2 string, change_type string, d0 date, d1 date"
+    out = [next(iter(tables.values())).sparkSession.createDataFrame([], schema)]
+    for spec, table in tables.items():
+        d1 = max_batch_date(table)
+        d0 = previous_batch_date(table, d1) if d1 is not None else None
+        if d0 is None:
+            continue
+        both = table.where(F.col(BATCH_COLUMN).isin(d0, d1) & ~any_null(list(spec.key)))
+        # a row of each different content, and whether each date has it
+        contents = both.groupBy(*spec.column_names).agg(
+            F.bool_or(F.col(BATCH_COLUMN) == d0).alias("old"), F.bool_or(F.col(BATCH_COLUMN) == d1).alias("new"))
+        keys = contents.groupBy(*spec.key).agg(F.bool_or("old").alias("old"), F.bool_or("new").alias("new"), F.bool_and(F.col("old") & F.col("new")).alias("same"))
+        change = F.when(~F.col("old"), "added").when(~F.col("new"), "removed").otherwise("changed")
+        parts = [F.col(k).cast("string") for k in spec.key] + [F.lit(None).cast("string")]
+        out.append(keys.where(~F.col("same")).select(
+            F.lit(spec.delivered).alias("table_name"), parts[0].alias("key_1"), parts[1].alias("key_2"), change.alias("change_type"),
+            F.lit(d0).alias("d0"), F.lit(d1).alias("d1")))
+    return reduce(DataFrame.unionAll, out)
+
+
+STAGED_SNAPSHOT_DIFF_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{s.delivered}' AS table_name, {s.key[0]}::VARCHAR AS key_1, {s.key[1] if len(s.key) > 1 else "NULL"}::VARCHAR AS key_2,
+       CASE WHEN NOT bool_or(day = d1) THEN 'removed' WHEN NOT bool_or(day = d0) THEN 'added' ELSE 'changed' END AS change_type, d0, d1
+FROM (SELECT *, count(*) OVER (PARTITION BY {", ".join(s.column_names)}) AS days
+      FROM (SELECT DISTINCT {", ".join(s.column_names)}, ingest_date AS day FROM {s.delivered}
+            WHERE ingest_date IN (SELECT DISTINCT ingest_date FROM {s.delivered} ORDER BY 1 DESC LIMIT 2)
+              AND {" AND ".join(f"{k} IS NOT NULL" for k in s.key)})),
+     (SELECT max(ingest_date) AS d1, min(ingest_date) AS d0
+      FROM (SELECT DISTINCT ingest_date FROM {s.delivered} ORDER BY 1 DESC LIMIT 2))
+WHERE d0 < d1 GROUP BY {", ".join(s.key)}, d0, d1 HAVING bool_or(days = 1)""" for s in STAGED)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside import fs
 from quayside.operators import batches, quality
-from quayside.plans import changes, core, marts, places, reports
+from quayside.plans import baskets, changes, cohorts, core, history, marts, places, reports
 from quayside.session import warehouse_root
 from quayside.sinks.catalog import describe_columns as describe
 from quayside.sources.delivered import read_delivered
@@ -74,6 +74,11 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     return core.rebuild_fact_orders(spark, *_fact_inputs(spark, folder), _core_root(spark))
 
 
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild core.product_history: every version of every product, with its period."""
+    return history.rebuild_history(spark, _t(spark, folder, "products"), _core_root(spark), "product_history").versions
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -101,6 +106,26 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
+def sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per purchase month as each delivery stated them, with the changes."""
+    return history.sales_restatement(_t(spark, folder, "shop_orders"), _t(spark, folder, "order_items"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products found in one order, with their lift over chance."""
+    return baskets.products_bought_together(_t(spark, folder, "order_items"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new customers who bought again in later months."""
+    return cohorts.customer_cohort_retention(_t(spark, folder, "shop_orders"), _t(spark, folder, "customers"))
+
+
+def staged_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows added, removed or changed between the two newest deliveries of every staged entity."""
+    return changes.staged_snapshot_diff({s: _t(spark, folder, s.delivered) for s in STAGED})
+
+
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Orders of the newest delivery per status (exact text), largest first."""
     return reports.orders_by_status(_t(spark, folder, "shop_orders"))

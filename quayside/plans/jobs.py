@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside import fs
 from quayside.operators import batches, quality
-from quayside.plans import baskets, changes, cohorts, core, history, marts, places, reports
+from quayside.plans import baskets, changes, cohorts, core, history, marts, places, reports, risk
 from quayside.session import warehouse_root
 from quayside.sinks.catalog import describe_columns as describe
 from quayside.sources.delivered import read_delivered
@@ -121,6 +121,11 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.customer_cohort_retention(_t(spark, folder, "shop_orders"), _t(spark, folder, "customers"))
 
 
+def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of arriving after the promised date for the orders of the last 180 days."""
+    return risk.late_delivery_risk(*[_t(spark, folder, name) for name in ("shop_orders", "order_items", "customers", "sellers")])
+
+
 def staged_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Rows added, removed or changed between the two newest deliveries of every staged entity."""
     return changes.staged_snapshot_diff({s: _t(spark, folder, s.delivered) for s in STAGED})

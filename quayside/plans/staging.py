@@ -37,7 +37,7 @@ from quayside.plans.parallel import run_all
 from quayside.session import checkpoint_root
 from quayside.sinks.tables import partition_dir, read_table, replace_by_date
 from quayside.sources.csv_strict import read_csv_strict, read_csv_text
-from quayside.sources.raw import Delivery, MissingDelivery, delivered_dates, find_delivery
+from quayside.sources.raw import Delivery, MissingDelivery, delivered_dates, find_delivery, has_one_line_records
 from quayside.specs import BATCH_COLUMN, ORDERS, STAGED, TableSpec
 
 log = logging.getLogger(__name__)
@@ -222,7 +222,7 @@ def stage_batch(spark: SparkSession, raw_root: str, stg_root: str, spec: TableSp
         done = _logged(spark, stg_root, delivery)
         if done is not None:
             return done
-    typed = read_csv_strict(spark, delivery.paths, spec, writes_all=True)
+    typed = read_csv_strict(spark, delivery.paths, spec, writes_all=True, one_line_records=has_one_line_records(spark, raw_root, delivery))
     try:
         result = replace_by_date(spark, typed, table_root(stg_root, spec), delivery.day,
                                  schema=spec.schema(), keys=spec.key)

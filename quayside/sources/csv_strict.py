@@ -82,6 +82,12 @@ def _lines(spark: SparkSession, paths: list[str], separator: str, base_path: str
         F.monotonically_increasing_id().alias("_line"), (quotes % 2).alias("_odd"))
 
 
+def spans_lines(lines: DataFrame) -> bool:
+    """Whether some record spans lines; also for lines of spaces, which are malformed records that Spark's reader would skip."""
+    special = (F.col("_odd") == 1) | F.col("value").rlike(r"\A[\x00-\x20]+\z")
+    return bool(lines.agg(F.bool_or(special)).first()[0])
+
+
 def _records(lines: DataFrame, separator: str, strict: bool) -> DataFrame:
     """Records of files (column ``value``, header left out) whose quoted fields may span lines.
 
@@ -116,12 +122,15 @@ def _records(lines: DataFrame, separator: str, strict: bool) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
-                  base_path: str | None = None, mode: str = "FAILFAST", malformed: str | None = None) -> DataFrame:
+                  base_path: str | None = None, mode: str = "FAILFAST", malformed: str | None = None,
+                  one_line_records: bool | None = None) -> DataFrame:
     """Read delivered files as text columns named by the spec (by position).
 
     Files are grouped by their record separator and each group is read with
     it; the groups are combined with a union.  ``malformed`` names a further
     column for the whole text of each malformed record (in mode PERMISSIVE).
+    ``one_line_records`` tells whether every line is a record, where the caller
+    knows; otherwise the files are searched for fields that span lines.
     """
     schema = spec.text_schema()
     if malformed:
@@ -142,9 +151,7 @@ def read_csv_text(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
         if malformed:
             options["columnNameOfCorruptRecord"] = malformed
         lines = _lines(spark, group, sep, base_path)
-        # Spark's reader would skip lines of spaces, which are malformed records
-        special = (F.col("_odd") == 1) | F.col("value").rlike(r"\A[\x00-\x20]+\z")
-        if lines.agg(F.bool_or(special)).first()[0]:
+        if spans_lines(lines) if one_line_records is None else not one_line_records:
             records = _records(lines, sep, mode == "FAILFAST")
             fields = F.from_csv("value", schema.simpleString(), options)
             # as a generator, so that each record is parsed once whatever reads its fields
@@ -186,16 +193,17 @@ def _all_parsed(spec: TableSpec) -> Column:
 
 
 def read_csv_strict(spark: SparkSession, paths: list[str] | str, spec: TableSpec,
-                    base_path: str | None = None, writes_all: bool = False) -> DataFrame:
+                    base_path: str | None = None, writes_all: bool = False, one_line_records: bool | None = None) -> DataFrame:
     """Typed rows of delivered CSV files; any malformed line fails the read.
 
     ``writes_all`` saves the filter that checks every field, for callers that
-    store every column and so check them anyway.
+    store every column and so check them anyway.  ``one_line_records`` is that
+    of ``read_csv_text``.
 
     With ``base_path`` pointing at the entity folder, ``ingest_date`` is taken
     from the ``ingest_date=YYYY-MM-DD`` folder of each file.
     """
-    text = read_csv_text(spark, paths, spec, base_path)
+    text = read_csv_text(spark, paths, spec, base_path, one_line_records=one_line_records)
     typed = [strict_cast(F.col(c), t, c).alias(c) for c, t in spec.columns]
     extra = [F.col(BATCH_COLUMN).cast("date").alias(BATCH_COLUMN)] if BATCH_COLUMN in text.columns else []
     return (text if writes_all else text.where(_all_parsed(spec))).select(*typed, *extra)

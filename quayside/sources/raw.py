@@ -7,6 +7,7 @@ A delivery too large for one file may be split into
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 from datetime import date
@@ -21,6 +22,7 @@ from quayside.sinks.tables import PENDING, RETIRED, swap_in
 from quayside.sources.csv_strict import WRITE_OPTIONS, read_csv_strict
 from quayside.specs import BATCH_COLUMN, LANDED, TableSpec
 
+LAYOUTS = "_layouts"
 _DATE_DIR = re.compile(r"^ingest_date=(\d{4}-\d{2}-\d{2})$")
 
 
@@ -81,6 +83,23 @@ def find_delivery(spark: SparkSession, raw_root: str, spec: TableSpec, day: date
     return Delivery(spec, date.fromisoformat(str(day)), tuple(delivery_files(spark, date_dir(raw_root, spec, day), spec)))
 
 
+def _layout_path(raw_root: str, delivery: Delivery) -> str:
+    return fs.join(entity_root(raw_root, delivery.spec), LAYOUTS, f"{BATCH_COLUMN}={delivery.day}.json")
+
+
+def note_layout(spark: SparkSession, raw_root: str, delivery: Delivery, one_line_records: bool) -> None:
+    """Remember beside a delivery whether each of its lines is a record, which saves readers a search for it."""
+    note = {"fingerprint": delivery.fingerprint(), "one_line_records": one_line_records}
+    fs.write_text(spark, _layout_path(raw_root, delivery), json.dumps(note))
+
+
+def has_one_line_records(spark: SparkSession, raw_root: str, delivery: Delivery) -> bool | None:
+    """What was noted for these very files; None if nothing was, or if a file has been replaced since."""
+    text = fs.read_text(spark, _layout_path(raw_root, delivery))
+    note = json.loads(text) if text else {}
+    return note["one_line_records"] if note.get("fingerprint") == delivery.fingerprint() else None
+
+
 def delivery_files(spark: SparkSession, folder: str, spec: TableSpec) -> list[fs.FileInfo]:
     """The expected file of an entity in a folder or, without it, the parts it was split into."""
     files = [f for f in fs.list_dir(spark, folder) if not f.is_dir and is_delivery_file(spec, f.name)]

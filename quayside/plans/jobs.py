@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside import fs
 from quayside.operators import batches, quality
-from quayside.plans import baskets, changes, cohorts, core, history, marts, places, reports, risk
+from quayside.plans import baskets, changes, cohorts, core, history, marts, places, profiles, reports, risk, sales
 from quayside.session import warehouse_root
 from quayside.sinks.catalog import describe_columns as describe
 from quayside.sources.delivered import read_delivered
@@ -74,6 +74,12 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     return core.rebuild_fact_orders(spark, *_fact_inputs(spark, folder), _core_root(spark))
 
 
+def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild core.fact_order_items, with the dimensions that its numbers lead to."""
+    tables = [_t(spark, folder, name) for name in ("shop_orders", "order_items", "products", "sellers")]
+    return sales.rebuild_fact_order_items(spark, *tables, _core_root(spark)).fact
+
+
 def product_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild core.product_history: every version of every product, with its period."""
     return history.rebuild_history(spark, _t(spark, folder, "products"), _core_root(spark), "product_history").versions
@@ -121,6 +127,16 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.customer_cohort_retention(_t(spark, folder, "shop_orders"), _t(spark, folder, "customers"))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Item sales by purchase month, category and customer state, with every subtotal."""
+    return sales.sales_cube(*[_t(spark, folder, name) for name in ("order_items", "shop_orders", "customers", "products", "category_translation")])
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values and range of every column of every delivery."""
+    return profiles.column_profile({s.delivered: _t(spark, folder, s.delivered) for s in STAGED})
+
+
 def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Risk of arriving after the promised date for the orders of the last 180 days."""
     return risk.late_delivery_risk(*[_t(spark, folder, name) for name in ("shop_orders", "order_items", "customers", "sellers")])

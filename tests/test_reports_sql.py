@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import baskets, changes, cohorts, core, history, jobs, marts, places, reports
+from quayside.plans import baskets, changes, cohorts, core, history, jobs, marts, places, profiles, reports, sales
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -47,6 +47,8 @@ CASES = [
     (jobs.seller_city_variants, places.SELLER_CITY_VARIANTS_SQL),
     (jobs.early_orphan_items, changes.EARLY_ORPHAN_ITEMS_SQL),
     (jobs.product_history, history.PRODUCT_HISTORY_SQL),
+    (jobs.sales_cube, sales.SALES_CUBE_SQL),
+    (jobs.column_profile, profiles.COLUMN_PROFILE_SQL),
     (jobs.sales_restatement, history.SALES_RESTATEMENT_SQL),
     (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.customer_cohort_retention, cohorts.CUSTOMER_COHORT_RETENTION_SQL),

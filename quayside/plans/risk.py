@@ -12,7 +12,6 @@ from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,11 +70,13 @@ def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame
         return orders.sparkSession.createDataFrame([], "order_id string, is_late boolean, late_risk double")
     start = F.lit(str(day - timedelta(days=SCORED_DAYS))).cast("timestamp_ntz")
     known = known_at_purchase(newest, lines, people, shops)
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
-    learned = rows.where((F.col("order_purchase_ts") < start) & (F.col("order_delivered_customer_date") < start))
-    scored = rows.where(F.col("order_purchase_ts") >= start)
+    learned = known.where((F.col("order_purchase_ts") < start) & (F.col("order_delivered_customer_date") < start))
+    scored = known.where(F.col("order_purchase_ts") >= start)
     count, late = learned.agg(F.count(F.lit(1)), F.count_if("is_late")).first()
     if not 0 < late < count:
         return scored.select("order_id", "is_late", F.lit((late + 1) / (count + 2)).alias("late_risk"))
-    model = LogisticRegression(labelCol="late", regParam=0.001).fit(learned.select("features", F.col("is_late").cast("double").alias("late")))
-    return model.transform(scored).select("order_id", "is_late", vector_to_array("probability")[1].alias("late_risk"))
+    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(learned)
+    model = LogisticRegression(labelCol="late", regParam=0.001).fit(examples.select("features", F.col("is_late").cast("double").alias("late")))
+    # a plain expression: it runs in generated code and ships nothing but the weights to the tasks
+    odds = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return scored.select("order_id", "is_late", (1 / (1 + F.exp(-odds))).alias("late_risk"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside import fs
 from quayside.operators import batches, quality
-from quayside.plans import baskets, changes, cohorts, core, history, marts, places, profiles, reports, risk, sales
+from quayside.plans import baskets, changes, cohorts, core, distance, forecast, history, marts, places, profiles, reports, risk, sales
 from quayside.session import warehouse_root
 from quayside.sinks.catalog import describe_columns as describe
 from quayside.sources.delivered import read_delivered
@@ -142,6 +142,17 @@ def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     return risk.late_delivery_risk(*[_t(spark, folder, name) for name in ("shop_orders", "order_items", "customers", "sellers")])
 
 
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected weekly item sales per category for eight weeks, beside a trial on the last eight."""
+    return forecast.sales_forecast(*[_t(spark, folder, name) for name in ("shop_orders", "order_items", "products")])
+
+
+def freight_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight cost and delivery time per 100 km between seller and customer."""
+    return distance.freight_by_distance(
+        *[_t(spark, folder, name) for name in ("order_items", "shop_orders", "customers", "sellers", "geolocation")])
+
+
 def staged_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Rows added, removed or changed between the two newest deliveries of every staged entity."""
     return changes.staged_snapshot_diff({s: _t(spark, folder, s.delivered) for s in STAGED})

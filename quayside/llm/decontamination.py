@@ -1,9 +1,9 @@
 """Find benchmark text in training documents by shared runs of words.
 
 Every run of 13 words of a benchmark item (the whole item, if it is shorter) is
-a window.  A hash of five of its words goes into a broadcast table; documents
-are scanned with the same hash at every position, and the few positions that hit
-are verified word by word.  All of it is DataFrame functions.
+a window.  A hash of five of its words goes into a broadcast set, or into several
+in turn if there are very many; documents are scanned with the same hash at every
+position, and the few positions that hit are verified word by word.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import materialize, read_table
+from quayside.llm.tables import join_known, materialize, read_table
 
 WINDOW_WORDS = 13
-BROADCAST_ROWS = 2_000_000
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -28,7 +27,7 @@ def _windows(rows: DataFrame) -> DataFrame:
     """One row for each window of ``span`` words of ``words``: its position from 0 and a hash of five of its words."""
     picked = ", ".join(f"words[position + (span - 1) * {k} div 4]" for k in range(5))
     places = rows.where("size(words) >= span").select("*", F.explode(F.expr("sequence(0, size(words) - span)")).alias("position"))
-    return places.select("*", F.expr(f"xxhash64({picked})").alias("hash"))
+    return places.select("*", F.expr(f"xxhash64(span, {picked})").alias("hash"))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -42,12 +41,11 @@ def find_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Where windows occur in whole texts: doc_id, position, span and hash, once per place."""
     known = materialize(windows.select("span", "hash", "window").distinct())
     spans = [r.span for r in known.select("span").distinct().collect()]  # 13 values at most
-    if known.count() <= BROADCAST_ROWS:
-        known = F.broadcast(known)
     scanned = docs.select("doc_id", words("text").alias("words"))
     scanned = scanned.select("*", F.explode(F.array(*map(F.lit, spans)).cast("array<int>")).alias("span"))
-    found = _windows(scanned).join(known, ["span", "hash"]).where("slice(words, position + 1, span) = window")
-    return found.select("doc_id", "position", "span", "window")
+    met = join_known(_windows(scanned), materialize(known.select("hash").distinct()), "hash")
+    met = materialize(met.select("doc_id", "position", "span", "hash", F.expr("slice(words, position + 1, span)").alias("window")))
+    return met.join(known, ["span", "hash", "window"]).select("doc_id", "position", "span", "window")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Personal data by patterns, and further identifiers by the contexts they share with it.
 
 Mail and network addresses, card and phone numbers are found by their form.
-These seeds then teach contexts: the one or two words before them.  Tokens with
-digits that are no seeds stand in contexts too; tokens and contexts form a graph
-on which confidence spreads in rounds.  A context is trusted if it precedes
-enough different known tokens and mostly such; a token is taken for an
-identifier once a trusted context precedes it.
+These seeds then teach contexts: the one or two words before them.  Every word
+that follows such a context anywhere is a candidate, whatever it looks like.
+Contexts and words form a graph on which confidence spreads in rounds.  A context
+is trusted if it precedes enough different known identifiers and mostly such; a
+word is as likely an identifier as the share of all its occurrences that trusted
+contexts precede, so ordinary words, which stand everywhere, stay out.
 
 Everything here is DataFrame functions.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import materialize, read_table
+from quayside.llm.tables import join_known, materialize, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -31,8 +32,11 @@ FORMS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "token": r"(?<![^\s])[^\s0-9]*+[0-9][^\s]*+",
 }
+# Strings of these forms are no candidates, valid or not; a card number here has its full length.
+SEED_LIKE = "|".join([r"(?<![^\s@])[^\s@]++@[^\s@]++", FORMS["ip"], r"[0-9](?:[\x20-]?[0-9]){13,}+", FORMS["phone"]])
+MARK = "\uFFFC"
+ENDINGS = ".,;:!?)"
 PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 LUHN = """aggregate(sequence(1, length(digits)), 0, (sum, i) -> sum + case when i % 2 = 1 then int(substring(digits, -i, 1))
           else int(substring('0246813579', int(substring(digits, -i, 1)) + 1, 1)) end) % 10 = 0"""
@@ -48,7 +52,7 @@ def _matches(text: str, kind: str) -> Column:
 
 
 def find_matches(docs: DataFrame) -> DataFrame:
-    """Every match of every form in whole texts: doc_id, kind, start, end, value and the words before it.
+    """Every match of every form in whole texts: doc_id, kind, start, end, value and up to two words ``before`` it.
 
     Positions count characters, the end is exclusive.  Matches that fail the
     check of their kind are left out.
@@ -57,39 +61,69 @@ def find_matches(docs: DataFrame) -> DataFrame:
     kinds = some.select("doc_id", F.explode(F.array(*[_matches("text", k) for k in FORMS])).alias("m")).where("size(m.found) > 0")
     rows = kinds.select("doc_id", "m.kind", F.posexplode(F.arrays_zip("m.found", "m.gaps")).alias("at", "pair")).where("pair.found is not null")
     rows = rows.select("doc_id", "kind", "at", F.col("pair.found").alias("value"), F.length("pair.gaps").alias("gap"),
-                       F.expr("right(pair.gaps, 80)").alias("before"))
+                       F.split(F.lower("pair.gaps"), r"\s+").alias("before"))
+    # the last piece touches the match; the two before it are its context
+    rows = rows.withColumn("before", F.array_compact(F.array(F.try_element_at("before", F.lit(-3)), F.try_element_at("before", F.lit(-2)))))
     order = Window.partitionBy("doc_id", "kind").orderBy("at")
     end = F.sum(F.col("gap") + F.length("value")).over(order)
     placed = rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
     checked = placed.withColumn("digits", F.regexp_replace("value", "[^0-9]", "")).where(VALID)
-    return checked.select("doc_id", "kind", "start", "end", "value", F.split(F.trim(F.lower("before")), r"\s+").alias("before"))
-
-
-def _tokens(matches: DataFrame) -> DataFrame:
-    """Tokens with digits, with their contexts and whether a seed overlaps them."""
-    order = Window.partitionBy("doc_id").orderBy("start", "end", "kind")
-    seed = F.col("kind") != "token"
-    begun = F.max(F.when(seed, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    following = Window.partitionBy("doc_id").orderBy(F.desc("start"), F.desc("end"), F.desc("kind"))
-    next_seed = F.min(F.when(seed, F.col("start"))).over(following.rowsBetween(Window.unboundedPreceding, -1))
-    known = F.coalesce(begun > F.col("start"), F.lit(False)) | F.coalesce(next_seed < F.col("end"), F.lit(False))
-    words = F.filter("before", lambda w: w != "")
-    contexts = F.expr("filter(array(array_join(slice(reverse(words), 1, 1), ' '), case when size(words) > 1 then array_join(slice(reverse(words), 1, 2), ' ') end), c -> c <> '')")
-    return matches.withColumn("known", known).where(~seed).withColumn("words", words).select(
-        "doc_id", "start", "end", "value", "known", contexts.alias("contexts"))
-
-
-def discover(tokens: DataFrame) -> DataFrame:
-    """Values of tokens that trusted contexts mark as identifiers."""
-    edges = tokens.select("value", "known", F.explode("contexts").alias("context"))
-    edges = materialize(edges.groupBy("value", "context").agg(F.max(F.col("known").cast("double")).alias("score")))
+    return checked.select("doc_id", "kind", "start", "end", "value", "before")
+
+
+def _contexts(before: str) -> Column:
+    """The last word of ``before``, and the last two if there are two."""
+    words = F.filter(before, lambda w: w != "")
+    return F.when(F.size(words) > 1, F.array(F.element_at(words, -1), F.array_join(words, " "))).otherwise(words)
+
+
+def _candidates(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Words behind the given contexts (hashes): value, context (hash), pair (whether it has two words) and n, how often."""
+    words = docs.select(F.split(F.regexp_replace("text", SEED_LIKE, MARK), r"\s+").alias("words"))
+    places = words.select("words", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("at")).where("size(words) > 1")
+    near = places.select(F.expr(f"rtrim('{ENDINGS}', words[at])").alias("value"), F.expr("lower(words[at - 1])").alias("one"),
+                         F.expr("lower(get(words, at - 2))").alias("two")).where(f"value <> '' AND one <> '' AND NOT contains(value, '{MARK}')")
+    pairs = F.array(F.struct(F.xxhash64("one").alias("context"), F.lit(False).alias("pair")),
+                    F.struct(F.xxhash64(F.concat_ws(" ", "two", "one")).alias("context"), F.lit(True).alias("pair")))
+    each = near.select("value", F.explode(F.when(F.coalesce("two", F.lit("")) != "", pairs).otherwise(F.slice(pairs, 1, 1))).alias("c")).select("value", "c.*")
+    return join_known(each, contexts, "context").groupBy("value", "context", "pair").agg(F.count("*").alias("n"))
+
+
+def _places(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """Every occurrence of the given values (``value``, ``hash``) as a word: doc_id, start, end."""
+    split = docs.select("doc_id", F.split("text", r"\s").alias("words"))
+    word = F.expr(f"rtrim('{ENDINGS}', word)")
+    each = split.select("doc_id", F.posexplode("words").alias("at", "word")).select("doc_id", "at", word.alias("value")).where("value <> ''")
+    met = join_known(each.withColumn("hash", F.xxhash64("value")), values.select("hash"), "hash").join(values, ["hash", "value"], "left_semi")
+    found = materialize(met.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at", F.length("value").alias("size")))).alias("hits")))
+    # from one hit to the next, each word counts with the space behind it
+    steps = F.expr("""transform(hits, (h, k) -> named_struct('size', h.size, 'step', case when h.at = 0 then 0 else
+                      length(array_join(slice(words, if(k = 0, 0, hits[greatest(k, 1) - 1].at) + 1, h.at - if(k = 0, 0, hits[greatest(k, 1) - 1].at)), ' ')) + 1 end))""")
+    placed = split.join(found, "doc_id").select("doc_id", F.posexplode(steps).alias("k", "hit"))
+    start = F.sum("hit.step").over(Window.partitionBy("doc_id").orderBy("k"))
+    return placed.select("doc_id", start.alias("start"), (start + F.col("hit.size")).alias("end"))
+
+
+def discover(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """Words that trusted contexts mark as identifiers: value and its hash."""
+    taught = matches.select("value", F.explode(_contexts("before")).alias("words")).select("value", F.xxhash64("words").alias("context"))
+    taught = materialize(taught.distinct())
+    edges = materialize(_candidates(docs, materialize(taught.select("context").distinct())))
+    seeds = taught.groupBy("context").agg(F.count("*").alias("seeds"))
+    scores = None
     for _ in range(ROUNDS):
-        trusted = edges.groupBy("context").agg(F.avg("score").alias("trust"), F.count_if(F.col("score") >= LEAST_CONFIDENCE).alias("seeds"))
-        trusted = materialize(trusted.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("trust") >= LEAST_CONFIDENCE)).select("context", "trust"))
-        raised = edges.join(trusted, "context").groupBy("value").agg(F.max("trust").alias("trust"))
-        edges = materialize(edges.join(materialize(raised), "value", "left").select(
-            "value", "context", F.greatest("score", F.coalesce("trust", F.lit(0.0))).alias("score")))
-    return materialize(edges.where(F.col("score") >= LEAST_CONFIDENCE).select("value").distinct())
+        scored = edges.withColumn("score", F.lit(0.0)) if scores is None else edges.join(scores, "value", "left").fillna(0.0, ["score"])
+        behind = scored.groupBy("context").agg(F.sum("score").alias("sum"), F.count("*").alias("words"), F.count_if(F.col("score") >= LEAST_CONFIDENCE).alias("found"))
+        trust = (F.col("seeds") + F.coalesce("sum", F.lit(0.0))) / (F.col("seeds") + F.coalesce("words", F.lit(0)))
+        trusted = seeds.join(behind, "context", "left").where(F.col("seeds") + F.coalesce("found", F.lit(0)) >= LEAST_SEEDS)
+        trusted = materialize(trusted.select("context", trust.alias("trust")).where(F.col("trust") >= LEAST_CONFIDENCE))
+        marked = edges.join(trusted, "context").groupBy("value", "pair").agg(F.sum("n").alias("n"))
+        marked = materialize(marked.groupBy("value").agg(F.max("n").alias("n")).withColumn("hash", F.xxhash64("value")))
+        words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).select(F.expr(f"rtrim('{ENDINGS}', word)").alias("value"))
+        met = join_known(words.withColumn("hash", F.xxhash64("value")), marked.select("hash").distinct(), "hash")
+        share = F.col("n") / F.col("all")
+        scores = materialize(marked.join(met.groupBy("value").agg(F.count("*").alias("all")), "value").select("value", "hash", share.alias("score")))
+    return scores.where(F.col("score") >= LEAST_CONFIDENCE).select("value", "hash")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -100,15 +134,28 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     kinds as listed.  Null and empty texts have no spans; doc_id must be unique.
     """
     matches = materialize(find_matches(docs))
-    tokens = materialize(_tokens(matches))
-    found = tokens.where("not known").join(discover(tokens), "value").select("doc_id", F.lit("identifier").alias("kind"), "start", "end")
-    spans = matches.where("kind <> 'token'").select("doc_id", "kind", "start", "end").union(found)
+    spans = matches.select("doc_id", "kind", "start", "end")
+    values = materialize(discover(docs.select("text"), matches))
+    if not values.isEmpty():
+        spans = spans.union(_clear_of(_places(docs, values), spans))
     rank = F.array_position(F.array(*map(F.lit, (*KINDS, "identifier"))), F.col("kind")).alias("order")
     spans = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", rank, "end", "kind"))).alias("spans"))
     none = F.expr("cast(array() as array<struct<start:bigint,order:bigint,end:bigint,kind:string>>)")
     return docs.select("doc_id").join(materialize(spans), "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
 
 
+def _clear_of(found: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Identifiers that no seed of their document overlaps."""
+    both = found.select("doc_id", F.lit("identifier").alias("kind"), "start", "end").union(seeds)
+    order = Window.partitionBy("doc_id").orderBy("start", "end", "kind")
+    known = F.col("kind") != "identifier"
+    begun = F.max(F.when(known, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    following = Window.partitionBy("doc_id").orderBy(F.desc("start"), F.desc("end"), F.desc("kind"))
+    next_seed = F.min(F.when(known, F.col("start"))).over(following.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = F.coalesce(begun > F.col("start"), F.lit(False)) | F.coalesce(next_seed < F.col("end"), F.lit(False))
+    return both.withColumn("overlaps", overlaps).where(~known & ~F.col("overlaps")).select("doc_id", "kind", "start", "end")
+
+
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_personal_data(read_table(spark, folder, "documents"))

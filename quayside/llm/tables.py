@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.session import checkpoint_root
 
+# Hashes of eight bytes in one broadcast; with their index they take less than 100 MB.
+BROADCAST_ROWS = 2_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder."""
@@ -34,6 +39,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def join_known(rows: DataFrame, known: DataFrame, column: str, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Rows whose ``column``, a 64-bit hash, is in ``known``, a stored frame of distinct hashes; the rows are not shuffled.
+
+    The hashes are broadcast, at most about ``most`` at a time; where there are
+    more, the rows are read once for each part.
+    """
+    parts = max(1, -(-known.count() // most))
+    dealt = [known.where(F.pmod(F.hash(column), F.lit(parts)) == part) if parts > 1 else known for part in range(parts)]
+    return reduce(DataFrame.union, [rows.join(F.broadcast(part), column, "left_semi") for part in dealt])
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each piece holds about ``limit`` characters of ``text`` (one row at least)."""
     for batch in batches:

@@ -41,3 +41,21 @@ def test_contexts_reveal_identifiers(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "identifier"] for r in pii.find_personal_data(docs).collect()}
     assert {i: v for i, v in got.items() if v} == {8: ["badge-7731"]}
+
+
+def test_seeds_without_digits_teach_contexts(spark):
+    # Made-up contacts; neither names nor addresses hold a digit, and ordinary words stand behind the same words.
+    texts = [f"{'x ' * (i % 3)}write to: {a}{b}@example.org\tsoon" for i, (a, b) in enumerate(zip("abcdefghijkl", "mnopqrstuvwx"))]
+    texts += ["Please write to: jane_doe, or\n\n write to: jane_doe.", "jane_doe", "write to: us soon, call us, ask us", "the soon us", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "identifier"] for r in pii.find_personal_data(docs).collect()}
+    assert {i: v for i, v in got.items() if v} == {12: ["jane_doe", "jane_doe"], 13: ["jane_doe"]}
+
+
+def test_found_identifiers_teach_further_contexts(spark):
+    # Made-up handles: four are known from mail contexts, a fifth only from the context that they and one address share.
+    texts = [f"mail me at {c}@example.org" for c in "abcdefgh"] + [f"mail me at nick_{c}" for c in "abcd"]
+    texts += [f"signed by nick_{c}" for c in "abcd"] + ["signed by z@example.org", "signed by nick_new"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id for r in pii.find_personal_data(docs).collect() if any(s.kind == "identifier" for s in r.spans)}
+    assert got == {*range(8, 16), 17}

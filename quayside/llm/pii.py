@@ -95,13 +95,15 @@ def _places(docs: DataFrame, values: DataFrame) -> DataFrame:
     word = F.expr(f"rtrim('{ENDINGS}', word)")
     each = split.select("doc_id", F.posexplode("words").alias("at", "word")).select("doc_id", "at", word.alias("value")).where("value <> ''")
     met = join_known(each.withColumn("hash", F.xxhash64("value")), values.select("hash"), "hash").join(values, ["hash", "value"], "left_semi")
-    found = materialize(met.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at", F.length("value").alias("size")))).alias("hits")))
+    hits = met.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at", F.length("value").alias("size")))).alias("hits"))
+    found = materialize(hits.withColumn("hits", F.expr(
+        "transform(hits, (h, k) -> named_struct('from', if(k = 0, 0, get(hits, k - 1).at), 'at', h.at, 'size', h.size))")))
     # from one hit to the next, each word counts with the space behind it
-    steps = F.expr("""transform(hits, (h, k) -> named_struct('size', h.size, 'step', case when h.at = 0 then 0 else
-                      length(array_join(slice(words, if(k = 0, 0, hits[greatest(k, 1) - 1].at) + 1, h.at - if(k = 0, 0, hits[greatest(k, 1) - 1].at)), ' ')) + 1 end))""")
-    placed = split.join(found, "doc_id").select("doc_id", F.posexplode(steps).alias("k", "hit"))
-    start = F.sum("hit.step").over(Window.partitionBy("doc_id").orderBy("k"))
-    return placed.select("doc_id", start.alias("start"), (start + F.col("hit.size")).alias("end"))
+    step = F.expr("if(hit.at = 0, 0, length(array_join(slice(words, hit.from + 1, hit.at - hit.from), ' ')) + 1)")
+    each = split.join(found, "doc_id").select("doc_id", "words", F.posexplode("hits").alias("k", "hit"))
+    placed = each.select("doc_id", "k", "hit.size", step.alias("step"))
+    start = F.sum("step").over(Window.partitionBy("doc_id").orderBy("k"))
+    return placed.select("doc_id", start.alias("start"), (start + F.col("size")).alias("end"))
 
 
 def discover(docs: DataFrame, matches: DataFrame) -> DataFrame:

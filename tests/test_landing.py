@@ -114,5 +114,5 @@ def test_records_that_span_lines_are_counted_without_moving_their_text(spark, sc
         want = csv_strict.read_csv_text(spark, path, CUSTOMERS, mode="PERMISSIVE", one_line_records=False).count()
         with monkeypatch.context() as patch:
             patch.setattr(csv_strict, "_records", watched)
-            assert csv_strict.count_spanning_records(spark, [path]) == want
+            assert csv_strict.read_csv_text(spark, path, CUSTOMERS, mode="PERMISSIVE", one_line_records=False, only_count=True).count() == want
     assert moved == [1, 1, 1]

@@ -3,8 +3,8 @@
 For every prefix of a word the BPE encoding ends in exactly one token.  That
 token is found from shorter prefixes: an automaton lists the vocabulary entries
 that are suffixes of the prefix, and an entry is the last token exactly when it
-is compatible with the last token of the prefix before it, that is, when merging
-the two tokens' bytes from scratch gives the same two tokens back.  Following
+is compatible with the last token of the prefix before it, that is, when no merge
+would have joined bytes of both before the two tokens were made.  Following
 the stored last tokens backwards yields the exact ids in time linear in the
 text, however long a word is.
 
@@ -19,10 +19,11 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ SPACE = r"\t\n\x0b\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000
 WORDS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 CACHED_PAIRS = 500_000
 
 
@@ -81,47 +82,55 @@ class ByteBpe:
         names = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.words = regex.compile(WORDS)
+        plain = {as_bytes[token]: i for token, i in model["vocab"].items() if token in as_bytes and token not in self.special}
+        self.joined, self.made, self.parts = {}, {i: -1 for text, i in plain.items() if len(text) == 1}, {}
+        whole = set(self.made)
+        for (left, right), place in self.rank.items():
+            one, two, both = plain.get(left), plain.get(right), plain.get(left + right)
+            if one not in self.made or two not in self.made or both is None or both in self.made:
+                raise ValueError("the merges do not make each token once, from earlier ones")
+            self.joined[one, two], self.made[both], self.parts[both] = place, place, (one, two)
+        for both, (one, two) in self.parts.items():
+            if one in whole and two in whole and self._apart(one, two, self.made[both]):
+                whole.add(both)
         self.suffixes = ahocorasick.Automaton()
-        for token, i in model["vocab"].items():
-            if token in as_bytes and token not in self.special:
-                self.suffixes.add_word(as_bytes[token].decode("latin-1"), (i, len(as_bytes[token])))
+        for text, i in plain.items():
+            if i in whole:
+                self.suffixes.add_word(text.decode("latin-1"), (i, len(text)))
         self.suffixes.make_automaton()
-        self.compatible = lru_cache(CACHED_PAIRS)(self._compatible)
-        self.cache: dict[str, array] = {}
-
-    def _merge(self, text: bytes) -> list[bytes]:
-        """Plain BPE of a short string: apply the earliest learned merge until none applies."""
-        parts = [text[i:i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda pair: self.rank.get(pair, len(self.rank)))
-            if best not in self.rank:
-                break
-            merged, i = [], 0
-            while i < len(parts):
-                if tuple(parts[i:i + 2]) == best:
-                    merged.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
-        return parts
-
-    def _compatible(self, left: int, right: int) -> bool:
-        """Whether two tokens stay as they are side by side; left -1 is the start of the word."""
-        pair = [self.bytes_of[right]] if left < 0 else [self.bytes_of[left], self.bytes_of[right]]
-        return self._merge(b"".join(pair)) == pair
+        self.compatible = lru_cache(CACHED_PAIRS)(self._apart)
+        self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _apart(self, left: int, right: int, limit: int = 2**31) -> bool:
+        """Whether no merge before the one at place ``limit`` joins bytes of two neighbouring tokens.
+
+        The merges that made the two are undone, the latest first.  At each step
+        the tokens that then met at the border must not have had an earlier merge.
+        """
+        joined, made, parts = self.joined, self.made, self.parts
+        while joined.get((left, right), limit) >= limit:
+            one, two = made[left], made[right]
+            if one > two:
+                limit, left = one, parts[left][1]
+            elif two >= 0:  # of equal merges the one further left comes first
+                limit, right = two + 1, parts[right][0]
+            else:
+                return True
+        return False
 
     def encode_word(self, word: str) -> array:
         """Ids of one word: the last token of every prefix, then back from the end."""
         text = word.encode("utf-8")
         last = [-1] * (len(text) + 1)
         length = [0] * (len(text) + 1)
+        compatible = self.compatible
         for end, (token, size) in self.suffixes.iter(text.decode("latin-1")):
             end += 1
-            start = end - size
-            if not length[end] and (not start or length[start]) and self.compatible(last[start], token):
-                last[end], length[end] = token, size
+            if not length[end]:
+                start = end - size
+                if not start or length[start] and compatible(last[start], token):
+                    last[end], length[end] = token, size
         ids, end = [], len(text)
         while end:
             if not length[end]:
@@ -130,13 +139,13 @@ class ByteBpe:
             end -= length[end]
         return array("i", reversed(ids))
 
-    def _cached(self, word: str) -> array:
+    def _cached(self, word: str) -> bytes:
         ids = self.cache.get(word)
         if ids is None:
-            ids = self.encode_word(word)
+            ids = self.older.get(word) or self.encode_word(word).tobytes()
             if len(word) <= 64:
-                if len(self.cache) >= CACHED_WORDS:
-                    self.cache.clear()
+                if len(self.cache) >= CACHED_WORDS:  # words in use come back from the older half
+                    self.cache, self.older = {}, self.cache
                 self.cache[word] = ids
         return ids
 
@@ -147,8 +156,8 @@ class ByteBpe:
             if piece in self.special:
                 ids.append(self.special[piece])
             else:
-                known, cached = self.cache, self._cached
-                ids.extend(chain.from_iterable([known.get(w) or cached(w) for w in self.words.findall(piece)]))
+                known, cached = self.cache, self._cached  # ids are kept as the bytes of an array
+                ids.frombytes(b"".join([known.get(w) or cached(w) for w in self.words.findall(piece)]))
         return ids
 
     def decode(self, ids: list[int]) -> str:
@@ -204,7 +213,9 @@ def decode(docs: DataFrame, vocabulary: Broadcast, ids: str = "token_ids", out:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = pa.array([codec.decode(value or []) for value in part.column(ids).to_pylist()], pa.string())
+                flat = part.column(ids).flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = accumulate(size or 0 for size in pa.compute.list_value_length(part.column(ids)).to_pylist())
+                texts = pa.array([codec.decode(flat[a:b]) for a, b in pairwise(chain([0], ends))], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, out])
 
     return docs.mapInArrow(work, T.StructType([*docs.schema.fields, T.StructField(out, T.StringType())]))

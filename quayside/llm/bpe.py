@@ -84,13 +84,14 @@ class ByteBpe:
         self.words = regex.compile(WORDS)
         plain = {as_bytes[token]: i for token, i in model["vocab"].items() if token in as_bytes and token not in self.special}
         self.joined, self.made, self.parts = {}, {i: -1 for text, i in plain.items() if len(text) == 1}, {}
-        whole = set(self.made)
+        whole, apart = set(self.made), self._apart
         for (left, right), place in self.rank.items():
             one, two, both = plain.get(left), plain.get(right), plain.get(left + right)
             if one not in self.made or two not in self.made or both is None or both in self.made:
-                raise ValueError("the merges do not make each token once, from earlier ones")
+                whole, apart = {i for i in plain.values() if self._compatible(i)}, self._compatible
+                break
             self.joined[one, two], self.made[both], self.parts[both] = place, place, (one, two)
-        for both, (one, two) in self.parts.items():
+        for both, (one, two) in self.parts.items() if apart == self._apart else ():
             if one in whole and two in whole and self._apart(one, two, self.made[both]):
                 whole.add(both)
         self.suffixes = ahocorasick.Automaton()
@@ -98,10 +99,33 @@ class ByteBpe:
             if i in whole:
                 self.suffixes.add_word(text.decode("latin-1"), (i, len(text)))
         self.suffixes.make_automaton()
-        self.compatible = lru_cache(CACHED_PAIRS)(self._apart)
+        self.compatible = lru_cache(CACHED_PAIRS)(apart)
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _merge(self, text: bytes) -> list[bytes]:
+        """Plain BPE of a short string: apply the earliest learned merge until none applies."""
+        parts = [text[i:i + 1] for i in range(len(text))]
+        while len(parts) > 1:
+            best = min(zip(parts, parts[1:]), key=lambda pair: self.rank.get(pair, len(self.rank)))
+            if best not in self.rank:
+                break
+            merged, i = [], 0
+            while i < len(parts):
+                if tuple(parts[i:i + 2]) == best:
+                    merged.append(parts[i] + parts[i + 1])
+                    i += 2
+                else:
+                    merged.append(parts[i])
+                    i += 1
+            parts = merged
+        return parts
+
+    def _compatible(self, *tokens: int) -> bool:
+        """Whether tokens stay as they are side by side, for vocabularies that can make a token in several ways."""
+        pair = [self.bytes_of[token] for token in tokens]
+        return self._merge(b"".join(pair)) == pair
+
     def _apart(self, left: int, right: int, limit: int = 2**31) -> bool:
         """Whether no merge before the one at place ``limit`` joins bytes of two neighbouring tokens.
 

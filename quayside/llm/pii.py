@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import join_known, materialize, read_table
+from quayside.llm.tables import join_known, materialize, read_table, stored
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -110,21 +110,21 @@ def discover(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Words that trusted contexts mark as identifiers: value and its hash."""
     taught = matches.select("value", F.explode(_contexts("before")).alias("words")).select("value", F.xxhash64("words").alias("context"))
     taught = materialize(taught.distinct())
-    edges = materialize(_candidates(docs, materialize(taught.select("context").distinct())))
     seeds = taught.groupBy("context").agg(F.count("*").alias("seeds"))
     scores = None
-    for _ in range(ROUNDS):
-        scored = edges.withColumn("score", F.lit(0.0)) if scores is None else edges.join(scores, "value", "left").fillna(0.0, ["score"])
-        behind = scored.groupBy("context").agg(F.sum("score").alias("sum"), F.count("*").alias("words"), F.count_if(F.col("score") >= LEAST_CONFIDENCE).alias("found"))
-        trust = (F.col("seeds") + F.coalesce("sum", F.lit(0.0))) / (F.col("seeds") + F.coalesce("words", F.lit(0)))
-        trusted = seeds.join(behind, "context", "left").where(F.col("seeds") + F.coalesce("found", F.lit(0)) >= LEAST_SEEDS)
-        trusted = materialize(trusted.select("context", trust.alias("trust")).where(F.col("trust") >= LEAST_CONFIDENCE))
-        marked = edges.join(trusted, "context").groupBy("value", "pair").agg(F.sum("n").alias("n"))
-        marked = materialize(marked.groupBy("value").agg(F.max("n").alias("n")).withColumn("hash", F.xxhash64("value")))
-        words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).select(F.expr(f"rtrim('{ENDINGS}', word)").alias("value"))
-        met = join_known(words.withColumn("hash", F.xxhash64("value")), marked.select("hash").distinct(), "hash")
-        share = F.col("n") / F.col("all")
-        scores = materialize(marked.join(met.groupBy("value").agg(F.count("*").alias("all")), "value").select("value", "hash", share.alias("score")))
+    with stored(_candidates(docs, materialize(taught.select("context").distinct()))) as edges:
+        for _ in range(ROUNDS):
+            scored = edges.withColumn("score", F.lit(0.0)) if scores is None else edges.join(scores, "value", "left").fillna(0.0, ["score"])
+            behind = scored.groupBy("context").agg(F.sum("score").alias("sum"), F.count("*").alias("words"), F.count_if(F.col("score") >= LEAST_CONFIDENCE).alias("found"))
+            trust = (F.col("seeds") + F.coalesce("sum", F.lit(0.0))) / (F.col("seeds") + F.coalesce("words", F.lit(0)))
+            trusted = seeds.join(behind, "context", "left").where(F.col("seeds") + F.coalesce("found", F.lit(0)) >= LEAST_SEEDS)
+            trusted = materialize(trusted.select("context", trust.alias("trust")).where(F.col("trust") >= LEAST_CONFIDENCE))
+            marked = edges.join(trusted, "context").groupBy("value", "pair").agg(F.sum("n").alias("n"))
+            marked = materialize(marked.groupBy("value").agg(F.max("n").alias("n")).withColumn("hash", F.xxhash64("value")))
+            words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).select(F.expr(f"rtrim('{ENDINGS}', word)").alias("value"))
+            met = join_known(words.withColumn("hash", F.xxhash64("value")), marked.select("hash").distinct(), "hash")
+            share = F.col("n") / F.col("all")
+            scores = materialize(marked.join(met.groupBy("value").agg(F.count("*").alias("all")), "value").select("value", "hash", share.alias("score")))
     return scores.where(F.col("score") >= LEAST_CONFIDENCE).select("value", "hash")
 
 

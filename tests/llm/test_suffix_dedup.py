@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -52,3 +53,13 @@ def test_against_all_strings(spark, monkeypatch):
     want = slow(texts)
     assert [i for i in want if got[i] != want[i]] == []
     assert suf.remove_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_touching_runs_are_united():
+    runs = [[(5, 1), (6, 1), (0, 2), (2, 1), (9, 4), (10, 1), (20, 1)], [(0, 3)], [(7, 1), (7, 1), (4, 2)]]
+    rows = [{"doc_id": i, "runs": [{"start": s, "windows": w} for s, w in r]} for i, r in enumerate(runs)]
+    kind = pa.struct([("start", pa.int64()), ("windows", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("runs", pa.list_(kind))])
+    batches = [pa.RecordBatch.from_pylist(rows, schema), pa.RecordBatch.from_pylist([], schema)]
+    got = [[(r["start"], r["windows"]) for r in row["runs"]] for batch in suf._united(batches) for row in batch.to_pylist()]
+    assert got == [[(0, 3), (5, 2), (9, 4), (20, 1)], [(0, 3)], [(4, 2), (7, 1)]]

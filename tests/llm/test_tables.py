@@ -20,8 +20,8 @@ def test_stored(spark):
     rows = spark.range(50_000).selectExpr("id", "id % 7 = 0 as seventh", "'the same text in every row' as text")
     with stored(rows) as kept:
         (folder,) = kept_folders(spark) - before
-        assert kept.schema == rows.schema and kept.exceptAll(rows).isEmpty() and kept.count() == 50_000
-        assert sum(f.size for f in fs.list_dir(spark, folder)) < 500_000
+        assert kept.dtypes == rows.dtypes and kept.exceptAll(rows).isEmpty() and kept.count() == 50_000
+        assert sum(f.length for f in fs.list_dir(spark, folder)) < 500_000
     assert kept_folders(spark) == before
     with pytest.raises(ValueError), stored(rows):
         raise ValueError

@@ -113,13 +113,20 @@ def discover(docs: DataFrame, matches: DataFrame) -> DataFrame:
     seeds = taught.groupBy("context").agg(F.count("*").alias("seeds"))
     scores = None
     with stored(_candidates(docs, materialize(taught.select("context").distinct()))) as edges:
+        # the candidates are many, so they are never shuffled again; each round looks up the few that it needs
+        sizes = materialize(edges.groupBy("context").agg(F.count("*").alias("words")))
         for _ in range(ROUNDS):
-            scored = edges.withColumn("score", F.lit(0.0)) if scores is None else edges.join(scores, "value", "left").fillna(0.0, ["score"])
-            behind = scored.groupBy("context").agg(F.sum("score").alias("sum"), F.count("*").alias("words"), F.count_if(F.col("score") >= LEAST_CONFIDENCE).alias("found"))
-            trust = (F.col("seeds") + F.coalesce("sum", F.lit(0.0))) / (F.col("seeds") + F.coalesce("words", F.lit(0)))
-            trusted = seeds.join(behind, "context", "left").where(F.col("seeds") + F.coalesce("found", F.lit(0)) >= LEAST_SEEDS)
-            trusted = materialize(trusted.select("context", trust.alias("trust")).where(F.col("trust") >= LEAST_CONFIDENCE))
-            marked = edges.join(trusted, "context").groupBy("value", "pair").agg(F.sum("n").alias("n"))
+            known = seeds.join(sizes, "context", "left").withColumn("words", F.coalesce("words", F.lit(0)))
+            if scores is None:
+                known = known.withColumn("sum", F.lit(0.0)).withColumn("found", F.lit(0))
+            else:
+                scored = join_known(edges.withColumn("hash", F.xxhash64("value")), scores.select("hash").distinct(), "hash").join(scores, ["hash", "value"])
+                behind = scored.groupBy("context").agg(F.sum("score").alias("sum"), F.count_if(F.col("score") >= LEAST_CONFIDENCE).alias("found"))
+                known = known.join(behind, "context", "left").fillna(0, ["sum", "found"])
+            trust = (F.col("seeds") + F.col("sum")) / (F.col("seeds") + F.col("words"))
+            trusted = known.where(F.col("seeds") + F.col("found") >= LEAST_SEEDS).where(trust >= LEAST_CONFIDENCE)
+            trusted = materialize(trusted.select("context"))
+            marked = join_known(edges, trusted, "context").groupBy("value", "pair").agg(F.sum("n").alias("n"))
             marked = materialize(marked.groupBy("value").agg(F.max("n").alias("n")).withColumn("hash", F.xxhash64("value")))
             words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).select(F.expr(f"rtrim('{ENDINGS}', word)").alias("value"))
             met = join_known(words.withColumn("hash", F.xxhash64("value")), marked.select("hash").distinct(), "hash")

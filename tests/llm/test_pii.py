@@ -59,3 +59,24 @@ def test_found_identifiers_teach_further_contexts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id for r in pii.find_personal_data(docs).collect() if any(s.kind == "identifier" for s in r.spans)}
     assert got == {*range(8, 16), 17}
+
+
+def test_candidates_are_not_shuffled_again(spark, monkeypatch):
+    # Made-up handles behind the same words as addresses.
+    texts = [f"mail me at {c}@example.org" for c in "abcdefgh"] + [f"mail me at nick_{c}" for c in "abcd"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    readers, materialize = [], pii.materialize
+
+    def planned(df):
+        above = ""
+        for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines():
+            if "Join" in line or "Aggregate" in line:
+                above = line
+            elif "Relation [value" in line:
+                readers.append(above)
+        return materialize(df)
+
+    monkeypatch.setattr(pii, "materialize", planned)
+    assert pii.find_personal_data(docs).count() == len(texts)
+    assert len(readers) >= 1 + pii.ROUNDS
+    assert all("Aggregate" in line or "LeftSemi" in line and "strategy=broadcast" in line for line in readers), readers
